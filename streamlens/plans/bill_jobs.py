@@ -72,3 +72,44 @@ def late_tolerant_bill_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     bills = _bills(spark, tables_dir).filter(F.col("ts").isNotNull())
     classified = event_time.classify_lateness(bills, "ts", "seq", "10 seconds", "5 seconds", "5 seconds")
     return event_time.late_tolerant_sum(classified, ["user"], "amount")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Each
+# constant states what the job of the same name returns; the tests compare them.
+
+_BILLS_SQL = 'SELECT * FROM bill_events WHERE ts IS NOT NULL AND "user" IS NOT NULL'
+
+USER_BILL_TOTALS_SQL = f"""
+SELECT make_timestamptz(ws) AS window_start, make_timestamptz(ws + 10000000) AS window_end, "user",
+       CAST(sum(amount) AS BIGINT) AS total
+FROM (SELECT (epoch_us(ts) // 10000000) * 10000000 AS ws, "user", amount FROM ({_BILLS_SQL})) GROUP BY ws, "user"
+"""
+
+DISTINCT_USERS_PER_OFFSET_WINDOW_SQL = f"""
+SELECT make_timestamptz(ws) AS window_start, make_timestamptz(ws + 10000000) AS window_end,
+       count(DISTINCT "user") AS users
+FROM (SELECT ((epoch_us(ts) - 5000000) // 10000000) * 10000000 + 5000000 AS ws, "user" FROM ({_BILLS_SQL})) GROUP BY ws
+"""
+
+USER_BILL_SESSIONS_SQL = f"""
+WITH f AS (SELECT "user", ts, amount,
+             CASE WHEN lag(ts) OVER (PARTITION BY "user" ORDER BY ts) IS NULL
+                  OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY "user" ORDER BY ts)) >= 5000000
+                  THEN 1 ELSE 0 END AS b
+           FROM ({_BILLS_SQL})),
+g AS (SELECT *, sum(b) OVER (PARTITION BY "user" ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT "user", min(ts) AS run_start, max(ts) + INTERVAL 5 SECOND AS run_end, count(*) AS bills,
+       CAST(sum(amount) AS BIGINT) AS total
+FROM g GROUP BY "user", run
+"""
+
+LATE_TOLERANT_BILL_TOTALS_SQL = f"""
+WITH w AS (SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS wm,
+                  (epoch_us(ts) // 10000000) * 10000000 AS ws
+           FROM ({_BILLS_SQL})),
+c AS (SELECT *, coalesce(epoch_us(wm) >= ws + 10000000 - 1000 + 5000000, false) AS too_late FROM w)
+SELECT make_timestamptz(ws) AS window_start, make_timestamptz(ws + 10000000) AS window_end, "user",
+       CAST(sum(amount) FILTER (WHERE NOT too_late) AS BIGINT) AS total,
+       count(*) FILTER (WHERE too_late) AS too_late_rows
+FROM c GROUP BY ws, "user" HAVING count(*) FILTER (WHERE NOT too_late) > 0
+"""

@@ -94,3 +94,79 @@ def validate_timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run_dir(spark, 'timed_events_quarantine')}/rows"
     )
     return tagged.select("seq", "reason")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Each
+# constant states what the job of the same name returns; the tests compare them.
+
+_USABLE_SQL = "SELECT * FROM timed_events WHERE key IS NOT NULL AND ts IS NOT NULL"
+
+_CLASSIFIED_SQL = f"""
+SELECT *, make_timestamptz(ws) AS window_start, make_timestamptz(ws + 5000000) AS window_end,
+       CASE WHEN wm IS NULL OR epoch_us(wm) < ws + 5000000 - 1000 THEN 'on_time'
+            WHEN epoch_us(wm) < ws + 5000000 - 1000 + 5000000 THEN 'allowed_late'
+            ELSE 'too_late' END AS class
+FROM (SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS wm,
+             (epoch_us(ts) // 5000000) * 5000000 AS ws
+      FROM ({_USABLE_SQL}))
+"""
+
+EVENT_WATERMARKS_SQL = f"SELECT seq, key, ts, wm AS watermark FROM ({_CLASSIFIED_SQL})"
+
+EVENT_LATENESS_SPLIT_SQL = f"SELECT seq, key, ts, window_start, wm AS watermark, class FROM ({_CLASSIFIED_SQL})"
+
+TOO_LATE_EVENTS_SQL = f"SELECT seq, key, ts, arrival_ts FROM ({_CLASSIFIED_SQL}) WHERE class = 'too_late'"
+
+WINDOW_EARLIEST_SQL = f"""
+SELECT key, window_start, window_end, seq, ts, arrival_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key, ws ORDER BY ts, seq DESC) AS rn FROM ({_CLASSIFIED_SQL}))
+WHERE rn = 1
+"""
+
+WINDOW_EARLIEST_ON_TIME_SQL = f"""
+SELECT key, window_start, window_end, seq, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key, ws ORDER BY ts, seq DESC) AS rn
+  FROM ({_CLASSIFIED_SQL}) WHERE class = 'on_time')
+WHERE rn = 1
+"""
+
+EVENT_TIME_WINDOW_COUNTS_SQL = f"""
+SELECT key, window_start, window_end,
+       count(*) FILTER (WHERE class = 'on_time') AS on_time,
+       count(*) FILTER (WHERE class = 'allowed_late') AS allowed_late
+FROM ({_CLASSIFIED_SQL}) WHERE class <> 'too_late' GROUP BY key, ws, window_start, window_end
+"""
+
+EVENT_TIME_EARLIEST_PER_WINDOW_SQL = f"""
+WITH c AS (SELECT * FROM ({_CLASSIFIED_SQL}) WHERE class <> 'too_late'),
+fired AS (
+  SELECT key, ws, seq, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY key, ws ORDER BY ts, seq DESC) AS rn FROM c WHERE class = 'on_time')
+  WHERE rn = 1),
+late AS (
+  SELECT key, ws, seq AS trigger_seq, row_number() OVER (PARTITION BY key, ws ORDER BY seq) AS late_no
+  FROM c WHERE class = 'allowed_late'),
+candidates AS (
+  SELECT l.key, l.ws, l.late_no, l.trigger_seq, x.seq, x.ts,
+         row_number() OVER (PARTITION BY l.key, l.ws, l.late_no ORDER BY x.ts, x.seq DESC) AS rn
+  FROM late l JOIN c x ON x.key = l.key AND x.ws = l.ws AND (x.class = 'on_time' OR x.seq <= l.trigger_seq))
+SELECT key, make_timestamptz(ws) AS window_start, make_timestamptz(ws + 5000000) AS window_end,
+       0 AS revision, seq, ts, CAST(NULL AS BIGINT) AS trigger_seq
+FROM fired
+UNION ALL
+SELECT b.key, make_timestamptz(b.ws), make_timestamptz(b.ws + 5000000),
+       CAST(b.late_no - CASE WHEN f.key IS NULL THEN 1 ELSE 0 END AS INTEGER), b.seq, b.ts, b.trigger_seq
+FROM candidates b LEFT JOIN fired f ON f.key = b.key AND f.ws = b.ws
+WHERE b.rn = 1
+"""
+
+EVENT_TIME_LABELS_SQL = """
+SELECT seq, key, strftime(arrival_ts, '%Y%m%d_%H%M%S') AS arrival_label, strftime(ts, '%Y%m%d_%H%M%S') AS event_label, ts
+FROM timed_events
+"""
+
+VALIDATE_TIMED_EVENTS_SQL = """
+SELECT seq, CASE WHEN key IS NULL AND ts IS NULL THEN 'null_key_ts' WHEN key IS NULL THEN 'null_key'
+                 WHEN ts IS NULL THEN 'null_ts' END AS reason
+FROM timed_events
+"""

@@ -36,3 +36,43 @@ def metric_latest_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "metric_latest_value")
     runner.replay(latest, f"{out}/checkpoint", "update", foreach_batch=versioned.snapshot_writer(f"{out}/snapshots"))
     return versioned.read_latest(spark, f"{out}/snapshots", ["name"]).select("name", "value", "seq")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Each
+# constant states what the job of the same name returns; the tests compare them.
+
+KEYED_PAIR_AVERAGE_SQL = """
+WITH r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+           FROM keyed_numbers WHERE value IS NOT NULL)
+SELECT key, CAST((rn + 1) // 2 AS BIGINT) AS pair_no,
+       CAST(sign(sum(value)) * (abs(sum(value)) // 2) AS BIGINT) AS average
+FROM r GROUP BY key, (rn + 1) // 2 HAVING count(*) = 2
+"""
+
+KEYED_PAIR_AVERAGE_EXPIRING_SQL = """
+WITH r AS (SELECT key, value, ts, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+           FROM keyed_numbers WHERE value IS NOT NULL AND ts IS NOT NULL),
+p AS (SELECT *, lag(ts) OVER (PARTITION BY key ORDER BY rn) AS pts, lag(value) OVER (PARTITION BY key ORDER BY rn) AS pv
+      FROM r),
+s AS (SELECT *, max(CASE WHEN pts IS NULL OR epoch_us(ts) - epoch_us(pts) >= 1000000 THEN rn END)
+                  OVER (PARTITION BY key ORDER BY rn ROWS UNBOUNDED PRECEDING) AS seg
+      FROM p),
+c AS (SELECT *, CASE WHEN (rn - seg) % 2 = 1 THEN 1 ELSE 0 END AS completes FROM s),
+n AS (SELECT *, sum(completes) OVER (PARTITION BY key ORDER BY rn ROWS UNBOUNDED PRECEDING) AS pair_no FROM c)
+SELECT key, CAST(pair_no AS BIGINT) AS pair_no, CAST(sign(value + pv) * (abs(value + pv) // 2) AS BIGINT) AS average
+FROM n WHERE completes = 1
+"""
+
+METRIC_EVENT_RATE_SQL = """
+WITH m AS (SELECT name, (epoch_us(ts) // 5000000) * 5000000 AS b FROM metric_events
+           WHERE ts IS NOT NULL AND name IS NOT NULL),
+w AS (SELECT name, b - k * 5000000 AS ws FROM m, range(0, 12) AS t(k))
+SELECT name, make_timestamptz(ws) AS window_start, make_timestamptz(ws + 60000000) AS window_end,
+       count(*) / 60.0 AS rate
+FROM w GROUP BY name, ws
+"""
+
+METRIC_LATEST_VALUE_SQL = """
+SELECT name, arg_max(value, seq) AS value, max(seq) AS seq
+FROM metric_events WHERE name IS NOT NULL AND value IS NOT NULL GROUP BY name
+"""
