@@ -265,6 +265,6 @@ FROM w WHERE word <> '' GROUP BY ws, word
 DROP_REPLAYED_ROWS_SQL = "SELECT DISTINCT * FROM text_lines"
 
 STAMPED_BUCKET_LINES_SQL = """
-SELECT strftime(ts, '%Y%m%d_%H%M') AS bucket, 'input time is ' || epoch_ms(ts) || ', input is ' || value AS line
+SELECT strftime(ts, '%Y%m%d_%H%M') AS bucket, 'input time is ' || (epoch_us(ts) // 1000) || ', input is ' || value AS line
 FROM text_lines WHERE ts IS NOT NULL AND value IS NOT NULL
 """
