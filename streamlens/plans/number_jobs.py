@@ -9,13 +9,22 @@ from streamlens.session import run_dir
 from streamlens.sinks import versioned
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
+from streamlens.streaming.stateful import pair_average_stream
 
 
-def keyed_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Integer mean of each consecutive pair of a key's values in arrival order."""
+def keyed_pair_average_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer mean of each consecutive pair of a key's values in arrival order (table form)."""
     return runs.pair_average(read_table(spark, tables_dir, "keyed_numbers"), ["key"], "value", "seq")
 
 
+def keyed_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: pair means per key, the waiting unpaired value kept as keyed state."""
+    pairs = pair_average_stream(read_table_stream(spark, tables_dir, "keyed_numbers"))
+    out = run_dir(spark, "keyed_pair_average")
+    runner.replay(pairs, f"{out}/checkpoint", "append", path=f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows").select("key", "pair_no", "average")
+
+
 def keyed_pair_average_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair means where a waiting value lapses one second after it was stored."""
     return runs.expiring_pair_average(read_table(spark, tables_dir, "keyed_numbers"), ["key"], "value", "seq", "ts", 1.0)
