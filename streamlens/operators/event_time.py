@@ -39,14 +39,19 @@ def with_watermark_column(
     delay: str = "5 seconds",
     out: str = "watermark",
     rows_per_chunk: int = 1_000_000,
+    max_before=None,
 ) -> DataFrame:
     """Attach the watermark each row meets: max event time of earlier arrivals minus ``delay``.
 
-    Null for rows with no earlier arrival. Rows with a null ``ts`` should be
-    removed first; they would otherwise have no effect but still get a value.
+    Null for rows with no earlier arrival. ``max_before`` is the highest event time
+    of arrivals before ``df`` (a stream's earlier micro-batches), if any. Rows with a
+    null ``ts`` should be removed first; they would otherwise have no effect but
+    still get a value.
     """
     chunked = scan.seq_chunks(df, seq, rows_per_chunk)
     withmax = scan.running(chunked, [], seq, ts, "max", "_max_before", strictly_before=True)
+    if max_before is not None:
+        withmax = withmax.withColumn("_max_before", F.greatest("_max_before", F.lit(max_before).cast("timestamp")))
     return withmax.withColumn(out, F.col("_max_before") - _interval(delay)).drop("_max_before", scan.CHUNK)
 
 
@@ -58,9 +63,10 @@ def classify_lateness(
     delay: str = "5 seconds",
     lateness: str = "5 seconds",
     out: str = "class",
+    max_before=None,
 ) -> DataFrame:
     """Add ``watermark``, ``window`` and the lateness class of every row."""
-    marked = with_watermark_column(df, ts, seq, delay).withColumn("window", tumbling(ts, size))
+    marked = with_watermark_column(df, ts, seq, delay, max_before=max_before).withColumn("window", tumbling(ts, size))
     last = F.col("window.end") - _interval("1 millisecond")
     wm = F.col("watermark")
     cls = (

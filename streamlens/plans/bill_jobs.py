@@ -10,6 +10,7 @@ from streamlens.session import run_dir
 from streamlens.sinks import versioned
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
+from streamlens.streaming.event_time import LatenessStream
 
 BILLS = "bill_events"
 # Bills arrive up to two minutes out of time order; window state is kept that long.
@@ -64,7 +65,20 @@ def user_bill_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_tolerant_bill_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user and 10-second event-time window: totals of bills within 5 s of lateness.
+    """Stream: per user and 10-second event-time window, totals of bills within 5 s of lateness.
+
+    Bills past the window's end plus 5 s of lateness go to a side output folder and
+    are counted per window.
+    """
+    out = run_dir(spark, "late_tolerant_bill_totals")
+    engine = LatenessStream(f"{out}/results", ["user"], "ts", "seq", "10 seconds", "5 seconds", "5 seconds", amount="amount")
+    bills = read_table_stream(spark, tables_dir, BILLS).filter(F.col("user").isNotNull() & F.col("ts").isNotNull())
+    runner.replay(bills, f"{out}/checkpoint", foreach_batch=engine)
+    return engine.sums(spark)
+
+
+def late_tolerant_bill_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table form: per user and 10-second event-time window, totals of bills within 5 s of lateness.
 
     The watermark is the highest bill time among earlier arrivals minus 5 s; bills
     past the window's end plus 5 s of lateness are counted apart as too late.

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from streamlens.functions import time_label
 from streamlens.operators import event_time, quality
 from streamlens.session import run_dir
-from streamlens.sources.tables import read_table
+from streamlens.sources.tables import read_table, read_table_stream
+from streamlens.streaming import runner
+from streamlens.streaming.event_time import LatenessStream
 
 EVENTS = "timed_events"
 SIZE = DELAY = LATENESS = "5 seconds"
@@ -49,12 +51,36 @@ def lateness_outputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     return event_time.split_late(classified_events(spark, tables_dir))
 
 
-def too_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The side output: events past their window's allowed lateness, columns unchanged."""
+def too_late_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table form of the side output: events past their window's allowed lateness."""
     _, late = lateness_outputs(spark, tables_dir)
     return late.select("seq", "key", "ts", "arrival_ts")
 
 
+def lateness_engine(out: str, revisions: bool = True) -> LatenessStream:
+    """The event-time stream of these jobs, writing its results under ``out``."""
+    return LatenessStream(out, ["key"], "ts", "seq", SIZE, DELAY, LATENESS, revisions=revisions)
+
+
+def run_event_stream(events: DataFrame, out: str, finish: bool = True) -> LatenessStream:
+    """Replay a stream of timed events through the lateness engine; resumable from ``out``'s checkpoint."""
+    engine = lateness_engine(f"{out}/results")
+    usable = events.filter(F.col("key").isNotNull() & F.col("ts").isNotNull())
+    runner.replay(usable, f"{out}/checkpoint", foreach_batch=engine)
+    if finish:
+        engine.finish(usable.sparkSession)
+    return engine
+
+
+def _event_stream(spark: SparkSession, tables_dir: str, job: str) -> LatenessStream:
+    return run_event_stream(read_table_stream(spark, tables_dir, EVENTS), run_dir(spark, job))
+
+
+def too_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: the side output of events past their window's allowed lateness, columns unchanged."""
+    return _event_stream(spark, tables_dir, "too_late_events").too_late(spark).select("seq", "key", "ts", "arrival_ts")
+
+
 def window_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest event per key and 5-second window over the whole table, ignoring lateness."""
     return event_time.window_earliest(usable_events(spark, tables_dir), ["key"], "ts", "seq", SIZE, ["arrival_ts"])
@@ -66,16 +92,29 @@ def window_earliest_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_time.window_earliest(on_time, ["key"], "ts", "seq", SIZE)
 
 
-def event_time_earliest_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every emission of the earliest event per key and window, late revisions included."""
+def event_time_earliest_per_window_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table form: every emission of the earliest event per key and window."""
     return event_time.window_revisions(classified_events(spark, tables_dir), ["key"], "ts", "seq")
 
 
-def event_time_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """On-time and allowed-late events per key and 5-second window."""
+def event_time_earliest_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: every emission of the earliest event per key and window, late revisions included.
+
+    Too-late events go to the side output folder beside the emissions.
+    """
+    return _event_stream(spark, tables_dir, "event_time_earliest_per_window").emissions(spark)
+
+
+def event_time_window_counts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table form: on-time and allowed-late events per key and 5-second window."""
     return event_time.window_class_counts(classified_events(spark, tables_dir), ["key"])
 
 
+def event_time_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: on-time and allowed-late events per key and 5-second window; too-late ones set aside."""
+    return _event_stream(spark, tables_dir, "event_time_window_counts").counts(spark)
+
+
 def event_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival and event times of each event as ``yyyyMMdd_HHmmss`` labels in UTC."""
     return _events(spark, tables_dir).select(
