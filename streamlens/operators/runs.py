@@ -19,36 +19,66 @@ def _seconds_to_micros(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
 
 
+def merge_gap_runs(
+    runs: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    last: str,
+    gap_seconds: float,
+    sums: Sequence[str] = (),
+    chunk_seconds: int = 60,
+) -> DataFrame:
+    """Merge per-key runs ``[start, last]`` whose idle gap is shorter than ``gap_seconds``.
+
+    A run joins the one before it (by ``start``) when it starts less than the gap
+    after the latest ``last`` seen so far; a gap of exactly ``gap_seconds`` keeps
+    them apart. ``count`` and the ``sums`` columns are added up over merged runs.
+    Returns ``keys``, ``run_start``, ``run_last``, ``count`` and the ``sums``.
+    """
+    gap_us = _seconds_to_micros(gap_seconds)
+    rows = runs.withColumn("_t", F.unix_micros(F.col(start))).withColumn("_last_t", F.unix_micros(F.col(last)))
+    rows = scan.time_chunks(rows, start, chunk_seconds)
+    rows = scan.running(rows, keys, "_t", "_last_t", "max", "_prev_last", strictly_before=True)
+    rows = rows.withColumn(
+        "_starts_run", (F.col("_prev_last").isNull() | (F.col("_t") - F.col("_prev_last") >= gap_us)).cast("long")
+    )
+    rows = scan.running(rows, keys, "_t", "_starts_run", "sum", "_run", strictly_before=False)
+    return rows.groupBy(*keys, "_run").agg(
+        F.min(start).alias("run_start"),
+        F.max(last).alias("run_last"),
+        F.sum("count").alias("count"),
+        *[F.sum(c).alias(c) for c in sums],
+    ).drop("_run")
+
+
 def gap_runs(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
     gap_seconds: float = 5.0,
-    aggs: Sequence[Column] = (),
+    sums: Sequence[str] = (),
     chunk_seconds: int = 60,
 ) -> DataFrame:
     """Split each key's rows, ordered by ``ts``, into runs separated by idle gaps.
 
     A run starts at a key's first row and at every row ``gap_seconds`` or more after
     the row before it (exactly the gap starts a new run). Returns one row per key and
-    run: ``run_start`` (first ts), ``run_end`` (last ts plus the gap), ``count`` and the
-    extra ``aggs``. Rows with a null ``ts`` are dropped.
+    run: ``run_start`` (first ts), ``run_end`` (last ts plus the gap), ``count`` and a
+    64-bit sum of each ``sums`` column (null when all its values are null). Rows with
+    a null ``ts`` are dropped.
     """
-    gap_us = _seconds_to_micros(gap_seconds)
-    rows = df.filter(F.col(ts).isNotNull()).withColumn("_t", F.unix_micros(F.col(ts)))
-    rows = scan.time_chunks(rows, ts, chunk_seconds)
-    # Previous distinct time of the key; rows sharing a time share a run.
-    rows = scan.running(rows, keys, "_t", "_t", "max", "_prev_t", strictly_before=True)
-    rows = rows.withColumn(
-        "_starts_run", (F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= gap_us)).cast("long")
+    rows = df.filter(F.col(ts).isNotNull()).select(
+        *keys, F.col(ts).alias("_start"), F.col(ts).alias("_last"), F.lit(1).cast("long").alias("count"),
+        *[F.col(c).cast("long").alias(c) for c in sums],
     )
-    rows = scan.running(rows, keys, "_t", "_starts_run", "sum", "_run", strictly_before=False)
-    return rows.groupBy(*keys, "_run").agg(
-        F.min(ts).alias("run_start"),
-        (F.max(ts) + F.expr(f"INTERVAL {gap_us} MICROSECONDS")).alias("run_end"),
-        F.count(F.lit(1)).alias("count"),
-        *aggs,
-    ).drop("_run")
+    merged = merge_gap_runs(rows, keys, "_start", "_last", gap_seconds, sums, chunk_seconds)
+    return with_run_end(merged, gap_seconds).select(*keys, "run_start", "run_end", "count", *sums)
+
+
+def with_run_end(runs: DataFrame, gap_seconds: float) -> DataFrame:
+    """``run_end``: the run's last time plus the gap, when its key was seen idle."""
+    gap_us = _seconds_to_micros(gap_seconds)
+    return runs.withColumn("run_end", F.col("run_last") + F.expr(f"INTERVAL {gap_us} MICROSECONDS"))
 
 
 def pair_average(

@@ -11,6 +11,7 @@ from streamlens.sinks import versioned
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
 from streamlens.streaming.event_time import LatenessStream
+from streamlens.streaming.sessions import SessionStream
 
 BILLS = "bill_events"
 # Bills arrive up to two minutes out of time order; window state is kept that long.
@@ -56,14 +57,26 @@ def distinct_users_per_offset_window(spark: SparkSession, tables_dir: str) -> Da
     return counts
 
 
-def user_bill_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user, bills and their total for each run that ends once the user is idle for 5 s."""
-    sessions = runs.gap_runs(
-        _bills(spark, tables_dir), ["user"], "ts", 5.0, aggs=[F.sum(F.col("amount").cast("long")).alias("total")]
-    )
+def user_bill_sessions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table form: per user, bills and their total for each run ended by 5 s of idleness."""
+    sessions = runs.gap_runs(_bills(spark, tables_dir).withColumnRenamed("amount", "total"), ["user"], "ts", 5.0, ["total"])
     return sessions.select("user", "run_start", "run_end", F.col("count").alias("bills"), "total")
 
 
+def user_bill_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: per user, bills and their total for each run, emitted once the user is idle for 5 s.
+
+    Bills arrive up to two minutes out of order, so a run is final once the
+    highest bill time seen is more than the gap plus that disorder past its end.
+    """
+    out = run_dir(spark, "user_bill_sessions")
+    engine = SessionStream(f"{out}/results", ["user"], "ts", 5.0, disorder_seconds=120.0, sums=["total"])
+    bills = read_table_stream(spark, tables_dir, BILLS).filter(F.col("user").isNotNull())
+    runner.replay(bills.withColumnRenamed("amount", "total"), f"{out}/checkpoint", foreach_batch=engine)
+    engine.finish(spark)
+    return engine.runs(spark).select("user", "run_start", "run_end", F.col("count").alias("bills"), "total")
+
+
 def late_tolerant_bill_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: per user and 10-second event-time window, totals of bills within 5 s of lateness.
 

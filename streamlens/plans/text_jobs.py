@@ -17,6 +17,7 @@ from streamlens.sinks import versioned
 from streamlens.sources import files
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
+from streamlens.streaming.sessions import SessionStream
 
 LINES = "text_lines"
 # Lateness a stream of arrival-stamped lines tolerates before a window's state is dropped.
@@ -97,13 +98,27 @@ def count_triggered_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.count_triggered_concat(_lines(spark, tables_dir), "value", "ts", "seq", "10 seconds", 3)
 
 
-def word_count_until_idle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per word, counts of runs of occurrences that end once the word is idle for 5 s."""
+def word_count_until_idle_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table form: per word, counts of runs of occurrences ended by 5 s of idleness."""
     lines = _lines(spark, tables_dir).filter(F.col("ts").isNotNull())
     occurrences = text.words(lines, "value", drop_empty=True, keep=("ts",))
     return runs.gap_runs(occurrences, ["word"], "ts", 5.0).select("word", "run_start", "run_end", "count")
 
 
+def word_count_until_idle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: per word, the count of each run of occurrences, emitted once the word is idle for 5 s.
+
+    Only open runs stay in state; a run leaves it when it is emitted.
+    """
+    out = run_dir(spark, "word_count_until_idle")
+    engine = SessionStream(f"{out}/results", ["word"], "ts", 5.0, disorder_seconds=0.0)
+    lines = read_table_stream(spark, tables_dir, LINES).filter(F.col("ts").isNotNull())
+    occurrences = text.words(lines, "value", drop_empty=True, keep=("ts",))
+    runner.replay(occurrences, f"{out}/checkpoint", foreach_batch=engine)
+    engine.finish(spark)
+    return engine.runs(spark).select("word", "run_start", "run_end", "count")
+
+
 def arrival_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line with the processing-time clock of the job that handled it."""
     return _lines(spark, tables_dir).select("seq", "value", F.current_timestamp().alias("arrival_ts"))
