@@ -119,12 +119,12 @@ FROM (SELECT ((epoch_us(ts) - 5000000) // 10000000) * 10000000 + 5000000 AS ws,
 """
 
 USER_BILL_SESSIONS_SQL = f"""
-WITH f AS (SELECT "user", ts, amount,
-             CASE WHEN lag(ts) OVER (PARTITION BY "user" ORDER BY ts) IS NULL
-                  OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY "user" ORDER BY ts)) >= 5000000
+WITH n AS (SELECT "user", ts, amount, row_number() OVER (PARTITION BY "user" ORDER BY ts) AS rn FROM ({_BILLS_SQL})),
+f AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY "user" ORDER BY rn) IS NULL
+                  OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY "user" ORDER BY rn)) >= 5000000
                   THEN 1 ELSE 0 END AS b
-           FROM ({_BILLS_SQL})),
-g AS (SELECT *, sum(b) OVER (PARTITION BY "user" ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM f)
+      FROM n),
+g AS (SELECT *, sum(b) OVER (PARTITION BY "user" ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run FROM f)
 SELECT "user", min(ts) AS run_start, max(ts) + INTERVAL 5 SECOND AS run_end, count(*) AS bills,
        CAST(sum(amount) AS BIGINT) AS total
 FROM g GROUP BY "user", run

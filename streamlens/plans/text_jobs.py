@@ -261,10 +261,11 @@ FROM c WHERE n % 3 = 0
 
 WORD_COUNT_UNTIL_IDLE_SQL = f"""
 WITH w AS (SELECT ts, unnest({_SPLIT_SQL}) AS word FROM text_lines WHERE ts IS NOT NULL AND value IS NOT NULL),
-f AS (SELECT word, ts, CASE WHEN lag(ts) OVER (PARTITION BY word ORDER BY ts) IS NULL
-           OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY word ORDER BY ts)) >= 5000000 THEN 1 ELSE 0 END AS b
-      FROM w WHERE word <> ''),
-g AS (SELECT word, ts, sum(b) OVER (PARTITION BY word ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run FROM f)
+n AS (SELECT word, ts, row_number() OVER (PARTITION BY word ORDER BY ts) AS rn FROM w WHERE word <> ''),
+f AS (SELECT word, ts, rn, CASE WHEN lag(ts) OVER (PARTITION BY word ORDER BY rn) IS NULL
+           OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY word ORDER BY rn)) >= 5000000 THEN 1 ELSE 0 END AS b
+      FROM n),
+g AS (SELECT word, ts, sum(b) OVER (PARTITION BY word ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run FROM f)
 SELECT word, min(ts) AS run_start, max(ts) + INTERVAL 5 SECOND AS run_end, count(*) AS count FROM g GROUP BY word, run
 """
 
