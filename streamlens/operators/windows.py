@@ -114,7 +114,12 @@ def window_ranking(df: DataFrame, col: str, ts: str, size: str = "1 minute") ->
 
 def window_reports(df: DataFrame, col: str, ts: str, size: str = "1 minute") -> DataFrame:
     """Counts map and ranking of the non-blank values per window, from one read and one count."""
-    per_window = _entries(value_counts(df, col, ts, size), col, blank_included=False)
+    return reports_from_counts(value_counts(df, col, ts, size), col)
+
+
+def reports_from_counts(counts: DataFrame, col: str) -> DataFrame:
+    """Counts map and ranking per window from per-``(window, value)`` counts (``value_counts``)."""
+    per_window = _entries(counts, col, blank_included=False)
     return per_window.select(*_bounds(), _map_of("_entries").alias("counts"), _ranking_of("_ranked").alias("ranking"))
 
 

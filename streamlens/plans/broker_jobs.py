@@ -62,9 +62,17 @@ def broker_windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def broker_minute_line_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per minute of broker time, the count map and the ranking of the non-blank decoded lines."""
-    lines = decode_lines(read_table(spark, tables_dir, RECORDS), LINE_TOPIC)
-    return windows.window_reports(lines, "line", "timestamp", "1 minute")
+    """Stream: per minute of broker time, the count map and the ranking of the non-blank decoded lines.
+
+    The stream keeps one count per minute and line (update mode, into per-batch
+    snapshots); both reports are built from those counts, so one read feeds both.
+    """
+    lines = decode_lines(broker_log_stream(spark, tables_dir), LINE_TOPIC).withWatermark("timestamp", BROKER_DISORDER)
+    counts = windows.value_counts(lines, "line", "timestamp", "1 minute")
+    out = run_dir(spark, "broker_minute_line_reports")
+    runner.replay(counts, f"{out}/checkpoint", "update", foreach_batch=versioned.snapshot_writer(f"{out}/snapshots"))
+    latest = versioned.read_latest(spark, f"{out}/snapshots", ["window", "line"])
+    return windows.reports_from_counts(latest, "line")
 
 
 def broker_lines_to_minute_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +90,11 @@ def decoded_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_lines(read_table(spark, tables_dir, RECORDS), LINE_TOPIC).select(
         "partition", "offset", F.col("line")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# records of the line topic whose value DuckDB cannot decode as UTF-8.
+INVALID_UTF8_SQL = """
+SELECT "partition", "offset", value FROM broker_records
+WHERE topic = 'lines.raw' AND value IS NOT NULL AND TRY(decode(value)) IS NULL
+"""
