@@ -76,8 +76,10 @@ class LatenessStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior_max = self._prior_max(spark, batch_id)
+        # The batch is read several times (chunk sizes, running maximum); keep it for the batch.
+        rows = batch.persist()
         classified = et.classify_lateness(
-            batch, self.ts, self.seq, self.size, self.delay, self.lateness, max_before=prior_max
+            rows, self.ts, self.seq, self.size, self.delay, self.lateness, max_before=prior_max
         ).persist()
         try:
             self._write(classified.filter(F.col("class") == et.TOO_LATE).drop("window", "watermark", "class"),
@@ -92,6 +94,7 @@ class LatenessStream:
             self._write(spark.createDataFrame([(new_max,)], "max_ts timestamp"), "state/max", batch_id)
         finally:
             classified.unpersist()
+            rows.unpersist()
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.out}/{name}/_batch={batch_id}")

@@ -54,12 +54,13 @@ class SessionStream:
         prior = _read(spark, f"{self.out}/state/open/_batch={batch_id - 1}")
         prior_max = _read(spark, f"{self.out}/state/max/_batch={batch_id - 1}")
         prior_max = None if prior_max is None else prior_max.first()[0]
-        runs = rows if prior is None else rows.unionByName(prior.select(*rows.columns))
+        # The batch rows are read several times below; keep them for the batch.
+        runs = (rows if prior is None else rows.unionByName(prior.select(*rows.columns))).persist()
         merged = with_run_end(
             merge_gap_runs(runs, self.keys, "run_start", "run_last", self.gap_seconds, self.sums), self.gap_seconds
         ).persist()
         try:
-            batch_max = rows.agg(F.max("run_last")).first()[0]
+            batch_max = runs.agg(F.max("run_last")).first()[0]
             new_max = max((t for t in (prior_max, batch_max) if t is not None), default=None)
             if new_max is None:
                 final = F.lit(False)
@@ -74,6 +75,7 @@ class SessionStream:
             )
         finally:
             merged.unpersist()
+            runs.unpersist()
 
     def finish(self, spark: SparkSession) -> None:
         """Emit the runs still open: the input has ended."""
