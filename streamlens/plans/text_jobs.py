@@ -197,6 +197,9 @@ NON_BLANK_LINES_SQL = f"SELECT * FROM text_lines WHERE value IS NOT NULL AND NOT
 
 TEXT_TREE_SQL = "SELECT value FROM text_lines WHERE value IS NOT NULL"
 
+# The lines of one file per source: the source name and each non-null value.
+SOURCE_LINES_SQL = "SELECT source, value FROM text_lines WHERE value IS NOT NULL"
+
 
 def _window_sql(size_us: int, offset_us: int = 0) -> str:
     return f"((epoch_us(ts) - {offset_us}) // {size_us}) * {size_us} + {offset_us}"
