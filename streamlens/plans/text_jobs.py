@@ -22,6 +22,8 @@ from streamlens.streaming.sessions import SessionStream
 LINES = "text_lines"
 # Lateness a stream of arrival-stamped lines tolerates before a window's state is dropped.
 ARRIVAL_SLACK = "10 seconds"
+# How long, in arrival time, the ids of delivered lines are remembered to drop replayed copies.
+REPLAY_HORIZON = "10 minutes"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,9 +156,14 @@ def stream_word_counts(lines: DataFrame, ts: str, line: str, size: str) -> DataF
 
 
 def drop_replayed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream: one row per arrival ``seq``; copies delivered again are dropped."""
+    """Stream: one row per arrival ``seq``; copies delivered again are dropped.
+
+    A copy carries its original arrival time, so ids are remembered only for
+    ``REPLAY_HORIZON`` of arrival time: a copy arriving later than that is behind the
+    watermark and dropped as late. The state therefore stays bounded.
+    """
     lines = read_table_stream(spark, tables_dir, LINES)
-    unique = quality.drop_replayed(lines, ["seq"])
+    unique = quality.drop_replayed(lines, ["seq"], event_time="ts", horizon=REPLAY_HORIZON)
     out = run_dir(spark, "drop_replayed_rows")
     runner.replay(unique, f"{out}/checkpoint", "append", path=f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
