@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import is_blank, render_lines, sliding, tumbling
+from streamlens.operators import scan
 
 
 def _bounds(window: str = "window") -> list[Column]:
@@ -145,8 +146,9 @@ def count_triggered_concat(
     ``every`` first, so the running concatenation evaluates once per output row.
     Its output grows with the square of a window's row count, which is inherent.
     """
-    rows = with_window(df.filter(F.col(col).isNotNull()), ts, size)
-    numbered = rows.withColumn("_n", F.row_number().over(Window.partitionBy("window").orderBy(seq)))
+    rows = scan.seq_chunks(with_window(df.filter(F.col(col).isNotNull()), ts, size), seq)
+    # Numbered chunk by chunk, so a crowded window is not sorted by a single task.
+    numbered = scan.rank_rows(rows, ["window"], seq, "_n").drop(scan.CHUNK)
     blocks = (
         numbered.groupBy("window", ((F.col("_n") - 1) / every).cast("long").alias("_block"))
         .agg(
