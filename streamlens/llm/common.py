@@ -33,6 +33,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Join ``rows`` with the one row that ``groups`` has for their key and its number of rows, ``size``.
+
+    Fewer than 1,000 groups can hold over a thousandth of the ``total`` rows each. These are broadcast, so
+    the rows of a hot key stay where they are; all others are shuffled.
+    """
+    large = F.col(size) * 1_000 > total
+    hot = F.broadcast(groups.where(large))
+    rest = rows.join(hot.select(key), key, "left_anti").join(groups.where(~large), key)
+    return rows.join(hot, key).unionByName(rest)
+
+
 def sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """Yield each run of equal values of the first column, from batches sorted by it."""
     held: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import id_and_text, sorted_runs, written
+from streamlens.llm.common import id_and_text, join_groups, sorted_runs, written
 from streamlens.llm.graph import connected_components
 
 SEED = 42
@@ -188,12 +188,12 @@ def near_duplicates(
     share its fingerprint. An empty table gives an empty result.
     """
     prints = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "distinct-fingerprints")
     components = connected_components(near_links(distinct.where("node is not null"), max_bits))
     reached = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+        "fingerprint", "n", F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(reached, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_groups(prints, reached, "fingerprint", "n", prints.count()).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
