@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import id_and_text, written
+from streamlens.llm.common import id_and_text, join_groups, written
 
 #: Bits of the filter that one row of the merge holds.
 SEGMENT_BITS = 1 << 20
@@ -80,7 +80,8 @@ def exact_duplicates(
     a fuller filter lets more rows into the shuffle and changes no result.
     """
     texts = id_and_text(docs, id_col, text_col)
-    bits = 1 << max(10, min((max_filter_bytes * 8).bit_length() - 1, (16 * docs.count()).bit_length()))
+    total = docs.count()
+    bits = 1 << max(10, min((max_filter_bytes * 8).bit_length() - 1, (16 * total).bit_length()))
     twice = docs.sparkSession.sparkContext.broadcast(_hit_twice(texts.select(F.xxhash64("text").alias("h")), bits))
 
     @F.pandas_udf("boolean")
@@ -111,7 +112,7 @@ def exact_duplicates(
     groups = shuffled.groupBy("text_sha256").agg(
         F.max(F.struct("doc_id", "row_no")).alias("stays"), F.count("*").alias("group_size")
     )
-    repeated = shuffled.join(groups, "text_sha256").select(
+    repeated = join_groups(shuffled, groups, "text_sha256", "group_size", total).select(
         "doc_id",
         F.col("stays.doc_id").alias("keep_id"),
         "group_size",
