@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from streamlens.llm.common import id_and_text, written
 
@@ -28,44 +32,85 @@ LENGTH_STEP = 8
 #: Most tasks for which the rank offsets are broadcast (at most 256 lengths each).
 BROADCAST_TASKS = 2_000
 
-CACHED = 1_000_000
+#: Texts tokenised together; distinct strings that a worker process remembers, and the longest of them.
+TEXTS = 4_000
+CACHED = 600_000
 CACHED_CHARS = 100
-#: What the tokenizer does not take for white space; ``str.split`` would also cut at four control characters.
-_STRING = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-
-
-def _strings(text: str) -> list[str]:
-    """``text`` cut at white space, which the tokenizer drops; no token crosses it."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        import regex
-
-        return regex.findall(r"[^\t-\r \x85\xa0  -     　]+", text)
-    return text.split()
+WORD_END = "</w>"
+#: How the tokenizer cuts words: contractions, letters, single digits, other signs.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\p{L}\p{N}]+")
 
 
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that drops white space; each distinct string is encoded once."""
+    """Token ids of texts under a lower-casing BPE tokenizer that drops white space and marks word ends.
+
+    Each distinct string is normalised and each distinct word encoded once. Words go to the tokenizer many
+    at a time; the ids that end a word tell them apart.
+    """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, strings: dict[str, bytes]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        strings = _strings(text)
-        new = list(set(strings).difference(self.known))
-        for at in range(0, len(new), 1_000):
-            block = new[at : at + 1_000]
-            for string, encoded in zip(block, self.tokenizer.encode_batch(block, add_special_tokens=False)):
-                self.known[string] = np.array(encoded.ids, "<u4").tobytes()
-        packed = b"".join(map(self.known.__getitem__, strings))
-        if len(self.known) > CACHED:
-            self.known.clear()
+        self.tokenizer.normalizer = None  # words are normalised and cut before they get there
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.strings = strings  # the packed ids of known strings
+
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.strings) > CACHED:
+            self.strings.clear()
+        new = list(filterfalse(self.strings.__contains__, distinct))
+        self._learn(new)
+        packed = list(map(self.strings.__getitem__, distinct))
         for string in new:
             if len(string) > CACHED_CHARS:
-                self.known.pop(string, None)
-        return np.frombuffer(packed, "<u4")
+                del self.strings[string]
+        known = np.frombuffer(b"".join(packed), self.kind)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // known.itemsize
+        begins = np.cumsum(sizes) - sizes
+        codes, bounds = coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        for a, b in zip(bounds, bounds[1:]):
+            own = codes[a:b]
+            n = sizes[own]
+            shift = begins[own] - (np.cumsum(n) - n)
+            yield known[np.repeat(shift, n) + np.arange(n.sum())]
+
+    def _learn(self, strings: list[str]) -> None:
+        normal = {s: _normalised(s) for s in strings}
+        several = {s: _WORD.findall(n) for s, n in normal.items() if not n.isalpha()}
+        new = set(normal.values()).difference(map(normal.get, several)).union(*several.values())
+        new, encoded = list(new), {}
+        for at in range(0, len(new), 1_000):
+            block = new[at : at + 1_000]
+            ids = np.array(self._encode(" ".join(block)), self.kind)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
+            if len(ends) != len(block):
+                raise ValueError("the tokenizer does not end every word with a word-end token")
+            packed = ids.tobytes()
+            encoded.update(zip(block, map(packed.__getitem__, map(slice, [0, *ends], ends))))
+        self.strings.update(zip(normal, map(encoded.get, normal.values())))
+        for string, words in several.items():
+            self.strings[string] = b"".join(map(encoded.__getitem__, words))
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _normalised(string: str) -> str:
+    """A string composed and lower-cased letter by letter."""
+    if not string.isascii():
+        string = unicodedata.normalize("NFC", string).replace("\u03a3", "\u03c3")  # no final sigma
+    return string.lower()
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
@@ -158,21 +203,26 @@ def token_pieces(
     an id if the vocabulary allows, else 4), ``size`` (length in steps), and ``task`` and ``number``,
     which count the pieces of a size in each task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    # A broadcast value lives as long as its worker process, so later tasks find what earlier ones learned.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, {}))
     names = ["doc_id", "start", "length", "doc_tokens", "ids", "size", "task", "number"]
 
+    def tokenized(batch: pa.RecordBatch, tokenizer: WordTokenizer) -> Iterator[tuple[int, np.ndarray]]:
+        for at in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(at, TEXTS)
+            yield from zip(part.column(0).to_pylist(), tokenizer.ids(part.column(1)))
+
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
-        kind = id_type(tokenizer.tokenizer)
+        tokenizer = WordTokenizer(*shared.value)
         task, numbers = TaskContext.get().partitionId(), {}
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokenizer.ids(text.as_py()), end_id).astype(kind)
+            for doc_id, ids in tokenized(batch, tokenizer):
+                ids = np.append(ids, end_id).astype(tokenizer.kind)
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     size = -(-len(piece) // LENGTH_STEP)
@@ -189,11 +239,6 @@ def token_pieces(
     return id_and_text(docs, id_col, text_col).mapInArrow(run, schema)
 
 
-def id_type(tokenizer: Tokenizer) -> str:
-    """How packed ids are stored."""
-    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-
-
 def pack(
     docs: DataFrame,
     tokenizer_json: str,
