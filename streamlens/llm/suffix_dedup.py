@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.common import id_and_text
 
-CHUNK_BYTES = 12 << 20
-BUCKET_BYTES = 24 << 20
+CHUNK_BYTES = 5 << 20
+BUCKET_BYTES = 8 << 20
 #: Chunks that share an anchor from which on its fragments are sent string by string.
 HOT_CHUNKS = 1_000
 BLOCK = 1 << 20
+#: Suffixes sorted at a time; an anchor with more is sorted alone.
+SORTED = 200_000
 #: Bytes that the multikey quicksort looks at before blind tries take over.
 SHALLOW = 16
 
@@ -87,9 +89,9 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
 
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of suffixes by their first ``length`` bytes, and the group of equal ones at each place."""
-    padded = np.append(text, np.zeros(8, np.uint8))
     # Multikey quicksort with characters of eight bytes, down to the shallow depth.
-    keys = [_words(padded, 0, len(text))[starts + depth].byteswap() for depth in range(0, SHALLOW, 8)]
+    words = _words(text, 0, max(0, len(text) - 7))
+    keys = [words[starts + depth].byteswap() for depth in range(0, SHALLOW, 8)]
     order = np.lexsort(keys[::-1])
     new = np.zeros(len(order), bool)
     for key in keys:
@@ -274,6 +276,28 @@ def _merged(ranges: np.ndarray) -> np.ndarray:
     return joined
 
 
+def _repeated_runs(
+    text: np.ndarray, source: np.ndarray, begins: np.ndarray, counts: np.ndarray, lowest: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings that a fragment of a smaller id holds too: fragment, first and last string.
+
+    Each fragment (named by ``source``) has ``counts`` strings from ``begins`` on and the id ``lowest``.
+    """
+    owner = np.repeat(np.arange(len(source)), counts)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    order, group = sort_suffixes(text, begins[owner] + within, length)
+    held = lowest[owner]
+    least = np.full(len(_sizes(group)), 2**63 - 1)
+    np.minimum.at(least, group, held[order])
+    repeated = np.zeros(len(owner), bool)
+    repeated[order] = held[order] > least[group]
+    hits = np.flatnonzero(repeated)
+    apart = (np.diff(hits) != 1) | (np.diff(owner[hits]) != 0)
+    first = hits[np.append(True, apart)] if len(hits) else hits
+    last = hits[np.append(apart, True)] if len(hits) else hits
+    return source[owner[first]], within[first], within[last]
+
+
 def _repeated(fragments: np.ndarray, text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Ranges whose strings a smaller id holds too, and the fragment of each, in order."""
     ends = np.cumsum(fragments["size"], dtype=np.int64)
@@ -284,31 +308,28 @@ def _repeated(fragments: np.ndarray, text: bytes, length: int) -> tuple[np.ndarr
     np.minimum.at(lowest, kind, fragments["doc_id"])
     whole = np.flatnonzero(fragments["doc_id"] > lowest[kind])
 
-    # Of each kind one fragment is sorted, where its anchor has other kinds too.
+    # Of each kind one fragment is sorted, where its anchor has other kinds too. Equal strings share their
+    # anchor, so whole anchors are sorted a batch at a time.
     _, one = np.unique(kind, return_index=True)
-    _, anchor, kinds = np.unique(fragments["anchor"][one], return_inverse=True, return_counts=True)
-    one = one[kinds[anchor] > 1]
-    counts = fragments["size"][one] - length + 1
-    owner = np.repeat(np.arange(len(one)), counts)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    order, group = sort_suffixes(np.frombuffer(text, np.uint8), begins[one][owner] + within, length)
-    held = lowest[kind[one]][owner]
-    least = np.full(len(_sizes(group)), 2**63 - 1)
-    np.minimum.at(least, group, held[order])
-    repeated = np.zeros(len(owner), bool)
-    repeated[order] = held[order] > least[group]
+    one = one[np.argsort(fragments["anchor"][one], kind="stable")]
+    anchor = np.cumsum(np.append(0, np.diff(fragments["anchor"][one].astype(np.int64)) != 0)) if len(one) else one
+    one, anchor = one[_sizes(anchor)[anchor] > 1], anchor[_sizes(anchor)[anchor] > 1]
+    strings = np.cumsum(fragments["size"][one] - length + 1)
+    batch = strings[np.searchsorted(anchor, anchor)] // SORTED if len(one) else one
+    bytes_of = np.frombuffer(text, np.uint8)
+    runs = [
+        _repeated_runs(bytes_of, part, begins[part], fragments["size"][part] - length + 1, lowest[kind[part]], length)
+        for part in np.split(one, np.flatnonzero(np.diff(batch)) + 1)
+    ]
+    source, a, b = map(np.concatenate, zip(*runs))
 
     # Every fragment of the lowest id of its kind takes over its kind's repeated strings.
-    hits = np.flatnonzero(repeated)
-    breaks = np.append(True, (np.diff(hits) != 1) | (np.diff(owner[hits]) != 0)) if len(hits) else np.zeros(0, bool)
-    heads = np.flatnonzero(breaks)
-    a, b = within[hits[heads]], within[hits[np.append(heads[1:], len(hits)) - 1]] if len(heads) else heads
-    runs_of = kind[one][owner[hits[heads]]]
+    runs_of = kind[source]
     holders = np.flatnonzero(fragments["doc_id"] == lowest[kind])
     holders = holders[np.argsort(kind[holders], kind="stable")]
     left, right = (np.searchsorted(kind[holders], runs_of, side) for side in ("left", "right"))
     times = right - left
-    run = np.repeat(np.arange(len(heads)), times)
+    run = np.repeat(np.arange(len(runs_of)), times)
     which = holders[np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times) + left[run]]
 
     source = np.append(whole, which)
