@@ -91,7 +91,6 @@ def find_notices(text: str) -> tuple[int, list[tuple[str, str, int, int, int]]]:
     return len(split), sorted(found, key=lambda f: (f[2], f[0], f[1]))
 
 
-@F.pandas_udf(MATCH_TYPE)
 def _notices_of(texts: pd.Series) -> pd.DataFrame:
     names = ("label", "notice", "first_word", "n_words", "edits")
     found = [find_notices(t) for t in texts]
@@ -108,5 +107,5 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     overlaps no exact place of the same notice. A null or empty text has no words and no matches.
     Rows are independent, so repeated rows repeat and an empty table gives an empty result.
     """
-    found = id_and_text(docs, id_col, text_col).select("doc_id", _notices_of("text").alias("found"))
+    found = id_and_text(docs, id_col, text_col).select("doc_id", F.pandas_udf(_notices_of, MATCH_TYPE)("text").alias("found"))
     return found.select("doc_id", "found.n_words", "found.matches")

@@ -34,7 +34,7 @@ BROADCAST_TASKS = 2_000
 
 #: Texts tokenised together; distinct strings that a worker process remembers, and the longest of them.
 TEXTS = 4_000
-CACHED = 600_000
+CACHED = 1_500_000
 CACHED_CHARS = 100
 WORD_END = "</w>"
 #: How the tokenizer cuts words: contractions, letters, single digits, other signs.
@@ -90,8 +90,8 @@ class WordTokenizer:
         several = {s: _WORD.findall(n) for s, n in normal.items() if not n.isalpha()}
         new = set(normal.values()).difference(map(normal.get, several)).union(*several.values())
         new, encoded = list(new), {}
-        for at in range(0, len(new), 1_000):
-            block = new[at : at + 1_000]
+        for at in range(0, len(new), 200):
+            block = new[at : at + 200]
             ids = np.array(self._encode(" ".join(block)), self.kind)
             ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
             if len(ends) != len(block):

@@ -40,29 +40,31 @@ def _bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _falls_in(digest: Column, cell: Column) -> Column:
-    """Whether a digest belongs to a cell; it has one in each third."""
-    third = F.floor(cell / THIRD).cast("int")
-    place = F.shiftrightunsigned(digest, 40).bitwiseAND(0xFFFFFF)
-    chosen = F.when(third == 0, place).when(third == 1, F.shiftrightunsigned(place, 8)).otherwise(
-        F.shiftrightunsigned(place, 16)
-    )
-    return chosen.bitwiseAND(THIRD - 1) == cell % THIRD
+def _xor(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b)
+
+
+def _cell_bits(cell: int) -> tuple[int, int]:
+    """The digest bits that choose a cell in this cell's third, and their value for this cell."""
+    third, place = divmod(cell, THIRD)
+    shift = 40 + 8 * third
+    return (THIRD - 1) << shift, place << shift
 
 
 def _cells(digests: Column) -> Column:
     """A table of the digests."""
-    return _take_out(F.array_repeat(F.lit(0).cast("long"), 3 * THIRD), digests)
+    return _take_out(None, digests)
 
 
-def _take_out(cells: Column, digests: Column) -> Column:
-    """The cells with the digests added or, if they are in, removed."""
-    return F.transform(
-        cells,
-        lambda value, cell: F.aggregate(
-            digests, value, lambda left, d: F.when(_falls_in(d, cell), left.bitwiseXOR(d)).otherwise(left)
-        ),
-    )
+def _take_out(cells: Column | None, digests: Column) -> Column:
+    """The cells, empty if None, with the digests added or, if they are in, removed."""
+
+    def changed(cell: int) -> Column:
+        bits, value = _cell_bits(cell)
+        own = F.filter(digests, lambda d: d.bitwiseAND(bits) == value)
+        return F.aggregate(own, F.lit(0).cast("long") if cells is None else cells[cell], _xor)
+
+    return F.array(*map(changed, range(3 * THIRD)))
 
 
 def _peeled(cells: Column) -> Column:
@@ -103,7 +105,7 @@ def differing_paragraphs(old: Column, new: Column) -> Column:
     def attempt(tables: Column) -> Column:
         def differ(table: Column) -> Column:
             in_table = lambda d: F.shiftrightunsigned(d, 28).bitwiseAND(tables - 1) == table
-            subtracted = F.zip_with(_cells(F.filter(old, in_table)), _cells(F.filter(new, in_table)), lambda a, b: a.bitwiseXOR(b))
+            subtracted = F.zip_with(_bind(F.filter(old, in_table), _cells), _bind(F.filter(new, in_table), _cells), _xor)
             return _peeled(subtracted)
 
         return _bind(
@@ -113,11 +115,11 @@ def differing_paragraphs(old: Column, new: Column) -> Column:
             ),
         )
 
-    smallest = F.greatest(F.lit(0), F.ceil(F.log2((F.size(old) + F.size(new) + 1) / (2 * LOAD)))).cast("int")
+    smallest = F.greatest(F.lit(0), F.ceil(F.log2((F.size(old) + F.size(new) + 1) / LOAD))).cast("int")
     recovered = F.aggregate(
         F.sequence(F.lit(0), F.lit(RETRIES)),
         F.lit(None).cast("int"),
-        lambda n, retry: F.when(n.isNotNull(), n).otherwise(attempt(F.pow(F.lit(2), smallest + retry).cast("int"))),
+        lambda n, retry: F.when(n.isNotNull(), n).otherwise(_bind(F.pow(F.lit(2), smallest + retry).cast("int"), attempt)),
     )
     exact = F.size(F.array_except(old, new)) + F.size(F.array_except(new, old))
     return F.when(recovered.isNotNull(), recovered).otherwise(exact)

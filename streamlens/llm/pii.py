@@ -110,7 +110,6 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-@F.pandas_udf(SPANS_TYPE)
 def _spans_of(texts: pd.Series) -> pd.Series:
     names = ("kind", "start", "end", "score")
     return pd.Series([[dict(zip(names, s)) for s in find_spans(t)] for t in texts])
@@ -122,7 +121,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A null or empty text has no spans. Rows are independent: repeated ids or texts give repeated
     rows, an empty table an empty result.
     """
-    return id_and_text(docs, id_col, text_col).select("doc_id", _spans_of("text").alias("pii"))
+    return id_and_text(docs, id_col, text_col).select("doc_id", F.pandas_udf(_spans_of, SPANS_TYPE)("text").alias("pii"))
 
 
 def redact_text(text: str) -> str:
