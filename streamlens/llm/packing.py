@@ -32,9 +32,9 @@ LENGTH_STEP = 8
 #: Most tasks for which the rank offsets are broadcast (at most 256 lengths each).
 BROADCAST_TASKS = 2_000
 
-#: Texts tokenised together; distinct strings that a worker process remembers, and the longest of them.
+#: Texts tokenised together; distinct strings that a task remembers, and the longest of them.
 TEXTS = 4_000
-CACHED = 1_500_000
+CACHED = 600_000
 CACHED_CHARS = 100
 WORD_END = "</w>"
 #: How the tokenizer cuts words: contractions, letters, single digits, other signs.
@@ -48,7 +48,7 @@ class WordTokenizer:
     at a time; the ids that end a word tell them apart.
     """
 
-    def __init__(self, tokenizer_json: str, strings: dict[str, bytes]):
+    def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -60,7 +60,7 @@ class WordTokenizer:
         self.kind = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.strings = strings  # the packed ids of known strings
+        self.strings: dict[str, bytes] = {}  # the packed ids of known strings
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -203,8 +203,7 @@ def token_pieces(
     an id if the vocabulary allows, else 4), ``size`` (length in steps), and ``task`` and ``number``,
     which count the pieces of a size in each task.
     """
-    # A broadcast value lives as long as its worker process, so later tasks find what earlier ones learned.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, {}))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     names = ["doc_id", "start", "length", "doc_tokens", "ids", "size", "task", "number"]
 
     def tokenized(batch: pa.RecordBatch, tokenizer: WordTokenizer) -> Iterator[tuple[int, np.ndarray]]:
@@ -217,7 +216,7 @@ def token_pieces(
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(*shared.value)
+        tokenizer = WordTokenizer(shared.value)
         task, numbers = TaskContext.get().partitionId(), {}
         for batch in batches:
             rows, held = [], 0

@@ -134,10 +134,13 @@ def _cutoff(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
 def _feature_lists(texts: DataFrame) -> list[np.ndarray]:
     """The distinct feature ids of each text of a bounded table."""
 
+    def features(text: str) -> bytes:
+        found = set().union(*map(word_features, text_words(text)))
+        return np.fromiter(found, "<i4", len(found)).tobytes()
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [set().union(*map(word_features, text_words(t.as_py()))) for t in batch.column(0)]
-            packed = [np.fromiter(s, "<i4", len(s)).tobytes() for s in sets]
+            packed = [features(t.as_py()) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["features"])
 
     return [np.frombuffer(r.features, "<i4") for r in texts.mapInArrow(run, "features binary").toLocalIterator()]
