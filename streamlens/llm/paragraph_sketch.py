@@ -3,7 +3,8 @@
 Every paragraph is hashed into three cells, one in each third of a small table, by exclusive or. Two
 versions' tables subtract: shared paragraphs cancel out, and what is left is peeled. A cell that holds a
 single paragraph passes its checksum and gives the paragraph's digest, which is then taken out of its other
-cells, freeing more. If peeling gets stuck, both versions are sketched again over twice as many tables.
+cells, freeing more. Where a table is too small or peeling gets stuck, its paragraphs are sketched again over
+two tables, chosen by the next bit of their digests, so the work grows in step with the text.
 All of it is Spark SQL functions over arrays within a row, so nothing is shuffled.
 """
 
@@ -13,10 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Cells in each third of a table, a power of two.
-THIRD = 8
-#: Differing paragraphs a table is expected to hold, and how often the tables are doubled.
-LOAD = 8
-RETRIES = 5
+THIRD = 4
+#: Most paragraphs of both versions that one table takes.
+LOAD = 6
+#: How often tables are split: by the digest bits from 28 on, below those that choose cells.
+SPLITS = 30
 
 _CHECK = (1 << 28) - 1
 
@@ -47,8 +49,9 @@ def _xor(a: Column, b: Column) -> Column:
 def _cell_bits(cell: int) -> tuple[int, int]:
     """The digest bits that choose a cell in this cell's third, and their value for this cell."""
     third, place = divmod(cell, THIRD)
-    shift = 40 + 8 * third
-    return (THIRD - 1) << shift, place << shift
+    shift = 28 + SPLITS + 2 * third
+    signed = lambda bits: bits - (1 << 64) if bits >> 63 else bits
+    return signed((THIRD - 1) << shift), signed(place << shift)
 
 
 def _cells(digests: Column) -> Column:
@@ -102,27 +105,38 @@ def fingerprint(digests: Column) -> Column:
 def differing_paragraphs(old: Column, new: Column) -> Column:
     """How many paragraphs only one of two versions has, recovered from their subtracted sketches."""
 
-    def attempt(tables: Column) -> Column:
-        def differ(table: Column) -> Column:
-            in_table = lambda d: F.shiftrightunsigned(d, 28).bitwiseAND(tables - 1) == table
-            subtracted = F.zip_with(_bind(F.filter(old, in_table), _cells), _bind(F.filter(new, in_table), _cells), _xor)
-            return _peeled(subtracted)
-
-        return _bind(
-            F.transform(F.sequence(F.lit(0), tables - 1), differ),
-            lambda counts: F.when(
-                ~F.exists(counts, lambda n: n.isNull()), F.aggregate(counts, F.lit(0), lambda total, n: total + n)
-            ),
+    def attempt(part: Column) -> Column:
+        subtracted = F.zip_with(_cells(part["old"]), _cells(part["new"]), _xor)
+        return F.when(F.size(part["old"]) + F.size(part["new"]) <= LOAD, _bind(subtracted, _peeled))
+
+    def halves(part: Column, split: Column) -> Column:
+        def half(value: int) -> Column:
+            own = lambda d: F.call_function("shiftrightunsigned", d, split).bitwiseAND(1) == value
+            return F.struct(F.filter(part["old"], own).alias("old"), F.filter(part["new"], own).alias("new"))
+
+        return F.array(half(0), half(1))
+
+    def step(state: Column, split: Column) -> Column:
+        tried = F.transform(state["parts"], lambda p: F.struct(p["old"], p["new"], attempt(p).alias("n")))
+        return F.when(F.size(state["parts"]) == 0, state).otherwise(
+            _bind(
+                tried,
+                lambda parts: F.struct(
+                    F.flatten(
+                        F.transform(F.filter(parts, lambda p: p["n"].isNull()), lambda p: halves(p, split))
+                    ).alias("parts"),
+                    F.aggregate(parts, state["n"], lambda n, p: n + F.coalesce(p["n"], F.lit(0))).alias("n"),
+                ),
+            )
         )
 
-    smallest = F.greatest(F.lit(0), F.ceil(F.log2((F.size(old) + F.size(new) + 1) / LOAD))).cast("int")
-    recovered = F.aggregate(
-        F.sequence(F.lit(0), F.lit(RETRIES)),
-        F.lit(None).cast("int"),
-        lambda n, retry: F.when(n.isNotNull(), n).otherwise(_bind(F.pow(F.lit(2), smallest + retry).cast("int"), attempt)),
-    )
-    exact = F.size(F.array_except(old, new)) + F.size(F.array_except(new, old))
-    return F.when(recovered.isNotNull(), recovered).otherwise(exact)
+    def total(end: Column) -> Column:
+        """With the paragraphs of tables that all splits left stuck, compared one by one."""
+        exact = lambda p: F.size(F.array_except(p["old"], p["new"])) + F.size(F.array_except(p["new"], p["old"]))
+        return F.aggregate(end["parts"], end["n"], lambda n, p: n + exact(p))
+
+    start = F.struct(F.array(F.struct(old.alias("old"), new.alias("new"))).alias("parts"), F.lit(0).alias("n"))
+    return F.aggregate(F.sequence(F.lit(28), F.lit(27 + SPLITS)), start, step, total)
 
 
 def likeness(old: Column, new: Column) -> Column:
