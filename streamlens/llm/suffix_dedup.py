@@ -84,7 +84,9 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
         found.append((first + at, last + at, hashes[anchor[first]]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return tuple(map(np.concatenate, zip(*found)))
+    first, last, anchors = map(np.concatenate, zip(*found))
+    # Anchors have small hashes; multiplying spreads them evenly, so that their top bits can choose a bucket.
+    return first, last, anchors * np.uint64(0x9E3779B97F4A7C15)
 
 
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
