@@ -40,6 +40,11 @@ WORD_END = "</w>"
 #: How the tokenizer cuts words: contractions, letters, single digits, other signs.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\p{L}\p{N}]+")
 
+#: The visible letters that stand for bytes in the vocabulary, where they differ from the bytes' own: the n-th
+#: byte without a visible sign is the n-th letter after Latin-1.
+_UNSEEN = [*range(33), *range(127, 161), 173]
+_BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(_UNSEEN) if byte != ord(" ")}
+
 
 class WordTokenizer:
     """Token ids of texts under a lower-casing BPE tokenizer that drops white space and marks word ends.
@@ -53,9 +58,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.tokenizer.normalizer = None  # words are normalised and cut before they get there
-        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
+        self.tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.kind = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -66,7 +69,7 @@ class WordTokenizer:
         """The ids of each text."""
         split = pc.split_pattern(texts, " ")
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.strings) > CACHED:
             self.strings.clear()
         new = list(filterfalse(self.strings.__contains__, distinct))
@@ -89,7 +92,7 @@ class WordTokenizer:
         normal = {s: _normalised(s) for s in strings}
         several = {s: _WORD.findall(n) for s, n in normal.items() if not n.isalpha()}
         new = set(normal.values()).difference(map(normal.get, several)).union(*several.values())
-        new, encoded = list(new), {}
+        new, encoded = sorted(new, key=str.isascii), {}  # few blocks hold letters that need translating
         for at in range(0, len(new), 200):
             block = new[at : at + 200]
             ids = np.array(self._encode(" ".join(block)), self.kind)
@@ -103,6 +106,8 @@ class WordTokenizer:
             self.strings[string] = b"".join(map(encoded.__getitem__, words))
 
     def _encode(self, text: str) -> list[int]:
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(_BYTE_SIGNS)
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
