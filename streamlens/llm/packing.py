@@ -9,11 +9,9 @@ does not depend on the corpus. Its rounded patterns then meet the rests, which a
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -32,13 +30,19 @@ LENGTH_STEP = 8
 #: Most tasks for which the rank offsets are broadcast (at most 256 lengths each).
 BROADCAST_TASKS = 2_000
 
-#: Texts tokenised together; distinct strings that a task remembers, and the longest of them.
+#: Texts tokenised together, and the bytes of words and their ids that a task remembers.
 TEXTS = 4_000
-CACHED = 600_000
-CACHED_CHARS = 100
+CACHED_BYTES = 32_000_000
 WORD_END = "</w>"
 #: How the tokenizer cuts words: contractions, letters, single digits, other signs.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\p{L}\p{N}]+")
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{space}{letters}{digits}]+"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_ANY_WORD = regex.compile(_WORD.format(letters=r"\p{L}", digits=r"\p{N}", space=_SPACE))
+#: The same for Latin text. It is composed already, each letter has one lower-case letter, and short classes are fast.
+_LATIN = "^[\x01-\u012f]*$"
+_LATIN_WORD = _WORD.format(
+    letters="a-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u012f", digits="0-9\xb2\xb3\xb9\xbc-\xbe", space="\t-\r \x85\xa0"
+)
 
 #: The visible letters that stand for bytes in the vocabulary, where they differ from the bytes' own: the n-th
 #: byte without a visible sign is the n-th letter after Latin-1.
@@ -46,11 +50,25 @@ _UNSEEN = [*range(33), *range(127, 161), 173]
 _BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(_UNSEEN) if byte != ord(" ")}
 
 
+def _runs(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Concatenate runs of neighbouring byte strings: the n-th run starts at part ``offsets[n]``."""
+    ends = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset :][offsets]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), parts.buffers()[2]])
+
+
+def _split(strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces between spaces, coded by their distinct values, and where each string's pieces start."""
+    split = pc.split_pattern(strings, " ")
+    offsets = split.offsets.to_numpy()
+    return split.flatten().dictionary_encode(), offsets - offsets[0]
+
+
 class WordTokenizer:
     """Token ids of texts under a lower-casing BPE tokenizer that drops white space and marks word ends.
 
-    Each distinct string is normalised and each distinct word encoded once. Words go to the tokenizer many
-    at a time; the ids that end a word tell them apart.
+    Texts are cut at spaces, the distinct strings into words, and each distinct word is encoded once; the ids
+    then go back the same way as byte strings. Words go to the tokenizer many at a time; the ids that end a
+    word tell them apart.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,55 +78,55 @@ class WordTokenizer:
         self.tokenizer.normalizer = None  # words are normalised and cut before they get there
         self.tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
-        self.kind = "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
+        self.kind = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.strings: dict[str, bytes] = {}  # the packed ids of known strings
+        self._forget()
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        split = pc.split_pattern(texts, " ")
-        coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.strings) > CACHED:
-            self.strings.clear()
-        new = list(filterfalse(self.strings.__contains__, distinct))
-        self._learn(new)
-        packed = list(map(self.strings.__getitem__, distinct))
-        for string in new:
-            if len(string) > CACHED_CHARS:
-                del self.strings[string]
-        known = np.frombuffer(b"".join(packed), self.kind)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // known.itemsize
-        begins = np.cumsum(sizes) - sizes
-        codes, bounds = coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
-        for a, b in zip(bounds, bounds[1:]):
-            own = codes[a:b]
-            n = sizes[own]
-            shift = begins[own] - (np.cumsum(n) - n)
-            yield known[np.repeat(shift, n) + np.arange(n.sum())]
-
-    def _learn(self, strings: list[str]) -> None:
-        normal = {s: _normalised(s) for s in strings}
-        several = {s: _WORD.findall(n) for s, n in normal.items() if not n.isalpha()}
-        new = set(normal.values()).difference(map(normal.get, several)).union(*several.values())
-        new, encoded = sorted(new, key=str.isascii), {}  # few blocks hold letters that need translating
-        for at in range(0, len(new), 200):
-            block = new[at : at + 200]
-            ids = np.array(self._encode(" ".join(block)), self.kind)
-            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
-            if len(ends) != len(block):
+        strings, of_text = _split(texts)
+        words, of_string = _split(_spaced(strings.dictionary))
+        by_string = _runs(self._encoded(words.dictionary).take(words.indices), of_string)
+        packed = _runs(by_string.take(strings.indices), of_text)
+        ends = np.frombuffer(packed.buffers()[1], np.int64) // self.kind.itemsize
+        ids = np.frombuffer(packed.buffers()[2] or b"", self.kind)
+        return (ids[a:b] for a, b in zip(ends, ends[1:]))
+
+    def _forget(self) -> None:
+        self.words, self.packed = pa.array([""]), pa.array([b""], pa.large_binary())
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        if self.words.nbytes + self.packed.nbytes > CACHED_BYTES:
+            self._forget()
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words))).to_pylist()
+        if new:
+            new.sort(key=str.isascii)  # few blocks hold letters that need translating
+            ids = np.concatenate([self._encode(" ".join(new[at : at + 200])) for at in range(0, len(new), 200)])
+            ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize
+            if len(ends) != len(new) + 1:
                 raise ValueError("the tokenizer does not end every word with a word-end token")
-            packed = ids.tobytes()
-            encoded.update(zip(block, map(packed.__getitem__, map(slice, [0, *ends], ends))))
-        self.strings.update(zip(normal, map(encoded.get, normal.values())))
-        for string, words in several.items():
-            self.strings[string] = b"".join(map(encoded.__getitem__, words))
-
-    def _encode(self, text: str) -> list[int]:
-        if not text.isascii():
+            buffers = [None, pa.py_buffer(ends), pa.py_buffer(ids)]
+            self.words = pa.concat_arrays([self.words, pa.array(new)])
+            self.packed = pa.concat_arrays([self.packed, pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(new), buffers)])
+        return self.packed.take(pc.index_in(words, value_set=self.words))
+
+    def _encode(self, text: str) -> np.ndarray:
+        if not (text.isascii() and text.isprintable()):
             text = text.encode().decode("latin-1").translate(_BYTE_SIGNS)
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+
+def _spaced(strings: pa.Array) -> pa.Array:
+    """Each string's words, normalised, with a space between them."""
+    lower = pc.utf8_lower(strings)
+    several = pc.invert(pc.utf8_is_alpha(lower))
+    cut = pc.replace_substring_regex(lower.filter(several), f"({_LATIN_WORD})|[\t-\r\x85\xa0]", r"\1 ")
+    spaced = pc.replace_with_mask(lower, several, pc.ascii_rtrim(cut, " "))
+    other = pc.invert(pc.match_substring_regex(strings, _LATIN))
+    words = [" ".join(_ANY_WORD.findall(_normalised(s))) for s in strings.filter(other).to_pylist()]
+    return pc.replace_with_mask(spaced, other, pa.array(words, strings.type))
 
 
 def _normalised(string: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -141,3 +142,15 @@ def test_empty_tables(empty, ranks):
     assert pii.personal_data(empty).collect() == licenses.license_notices(empty).collect() == []
     model = toxicity.train(empty, empty.select("doc_id"), 0.0)
     assert empty.select(toxicity.toxicity(F.col("text"), model, empty)).collect() == []
+
+
+def test_word_ids_of_latin_and_control_signs_equal_the_library():
+    """Made-up texts: cased and accented letters, contractions, digits, white space and control signs."""
+    path = jobs.tokenizer_file(jobs.WORD_TOKENIZER)
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    tokenizer = packing.WordTokenizer(jobs.read_tokenizer(jobs.WORD_TOKENIZER))
+    latin = "".join(map(chr, range(1, 0x130)))
+    for texts in (["\x01a \x7fB\x1c", "IT'S 12,5\r\n\ttwo  "], ["", latin, " ".join(latin), "ΣΑΣ é İ　K 日本"]):
+        found = [ids.tolist() for ids in tokenizer.ids(pa.array(texts))]
+        assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
