@@ -66,7 +66,46 @@ def classify_lateness(
     max_before=None,
 ) -> DataFrame:
     """Add ``watermark``, ``window`` and the lateness class of every row."""
-    marked = with_watermark_column(df, ts, seq, delay, max_before=max_before).withColumn("window", tumbling(ts, size))
+    return with_lateness_class(with_watermark_column(df, ts, seq, delay, max_before=max_before), ts, size, lateness, out)
+
+
+def with_task_watermark(
+    df: DataFrame,
+    ts: str,
+    seq: str,
+    task: str,
+    arrival: str,
+    delay: str = "5 seconds",
+    idle: str = "10 seconds",
+    out: str = "watermark",
+    rows_per_chunk: int = 1_000_000,
+) -> DataFrame:
+    """Attach the watermark of a source read by parallel tasks: the minimum over the active ones.
+
+    Each task's own watermark is the highest event time it delivered before the row, minus ``delay``. A task
+    is active while its last delivery is at most ``idle`` older than the row's arrival, so a silent task does
+    not hold back the others. The watermark never falls, and stays where it is while no task is active. The
+    distinct tasks, as many as the source's parallelism, are collected.
+    """
+    tasks = sorted(r[0] for r in df.select(task).distinct().collect() if r[0] is not None)
+    if not tasks:
+        return df.withColumn(out, F.lit(None).cast("timestamp"))
+    values = {}
+    for i, number in enumerate(tasks):
+        values[f"_ts_{i}"] = F.when(F.col(task) == number, F.col(ts))
+        values[f"_seen_{i}"] = F.when(F.col(task) == number, F.col(arrival))
+    seen = scan.maxima_before(scan.seq_chunks(df, seq, rows_per_chunk), seq, values)
+    active = [F.when(F.col(f"_seen_{i}") >= F.col(arrival) - _interval(idle), F.col(f"_ts_{i}")) for i in range(len(tasks))]
+    lowest = seen.withColumn("_lowest", F.array_min(F.array_compact(F.array(*active)))).drop(*values)
+    highest = scan.running(lowest, [], seq, "_lowest", "max", "_reached", strictly_before=False)
+    return highest.withColumn(out, F.col("_reached") - _interval(delay)).drop("_lowest", "_reached", scan.CHUNK)
+
+
+def with_lateness_class(
+    marked: DataFrame, ts: str, size: str = "5 seconds", lateness: str = "5 seconds", out: str = "class"
+) -> DataFrame:
+    """Add ``window`` and the lateness class of rows that have their ``watermark``."""
+    marked = marked.withColumn("window", tumbling(ts, size))
     last = F.col("window.end") - _interval("1 millisecond")
     wm = F.col("watermark")
     cls = (

@@ -94,6 +94,22 @@ def running(
     return joined.withColumn(out, combined).drop("_in_chunk", "_before_chunk")
 
 
+def maxima_before(df: DataFrame, order: str, values: dict[str, Column], chunk: str = CHUNK) -> DataFrame:
+    """Add, for each named value, its maximum over the rows with a smaller order value, in one pass.
+
+    ``chunk`` must grow with ``order``. A row with nothing before it gets null.
+    """
+    in_chunk = Window.partitionBy(chunk).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    # One row per chunk, at most MAX_CHUNKS rows: this window and the broadcast are bounded.
+    earlier = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    summary = df.groupBy(chunk).agg(*[F.max(v).alias(name) for name, v in values.items()])
+    summary = summary.select(chunk, F.struct(*[F.max(name).over(earlier).alias(name) for name in values]).alias("_earlier"))
+    seen = df.withColumn("_seen", F.struct(*[F.max(v).over(in_chunk).alias(name) for name, v in values.items()]))
+    joined = seen.join(F.broadcast(summary), chunk, "left")
+    both = {name: F.greatest(F.col("_seen")[name], F.col("_earlier")[name]) for name in values}
+    return joined.withColumns(both).drop("_seen", "_earlier")
+
+
 def rank_rows(df: DataFrame, keys: Sequence[str], order: str, out: str, chunk: str = CHUNK) -> DataFrame:
     """1-based position of each row per ``keys`` in ``order``; equal order values get distinct ranks."""
     part = [*keys, chunk]

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators import quality, windows
+from streamlens.operators import quality, text, windows
 from streamlens.plans.text_jobs import stream_word_counts
 from streamlens.session import run_dir
-from streamlens.sinks import text_buckets, versioned
+from streamlens.sinks import text_buckets, totals, versioned
 from streamlens.sources.broker import decode_lines, topic_records
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
@@ -85,6 +85,19 @@ def broker_lines_to_minute_buckets(spark: SparkSession, tables_dir: str) -> Data
     return text_buckets.read_bucketed_text(spark, f"{out}/buckets")
 
 
+def keep_word_totals(records: DataFrame, table: str, out: str) -> DataFrame:
+    """Stream: count the line topic's non-empty words into the relational table ``table``; return the table.
+
+    Consumes what the broker holds now. Called again with the same ``out``, it resumes from the checkpoint
+    there and adds only the records that came since.
+    """
+    spark = records.sparkSession
+    totals.create_totals(spark, table, f"{out}/changes", "word")
+    words = text.words(decode_lines(records, LINE_TOPIC), "line", drop_empty=True)
+    runner.replay(words, f"{out}/checkpoint", foreach_batch=totals.totals_writer(table, "word"))
+    return spark.table(table)
+
+
 def decoded_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded line topic as a table, for checks and ad-hoc queries."""
     return decode_lines(read_table(spark, tables_dir, RECORDS), LINE_TOPIC).select(

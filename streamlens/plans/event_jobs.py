@@ -16,6 +16,8 @@ from streamlens.streaming import runner
 from streamlens.streaming.event_time import LatenessStream
 
 EVENTS = "timed_events"
+TASK_EVENTS = "task_events"
+IDLE = "10 seconds"
 SIZE = DELAY = LATENESS = "5 seconds"
 REQUIRED = {"key": "key", "ts": "ts"}
 
@@ -115,6 +117,18 @@ def event_time_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _event_stream(spark, tables_dir, "event_time_window_counts").counts(spark)
 
 
+def per_task_watermark_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every emission of the earliest event per key and window, for a source read by parallel tasks.
+
+    The watermark is the minimum over the tasks that delivered an event in the last 10 seconds, so a slow task
+    keeps windows open for its events and a silent one does not stop them.
+    """
+    events = read_table(spark, tables_dir, TASK_EVENTS).filter(F.col("key").isNotNull() & F.col("ts").isNotNull())
+    marked = event_time.with_task_watermark(events, "ts", "seq", "task", "arrival_ts", DELAY, IDLE)
+    classified = event_time.with_lateness_class(marked, "ts", SIZE, LATENESS)
+    return event_time.window_revisions(classified, ["key"], "ts", "seq")
+
+
 def event_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival and event times of each event as ``yyyyMMdd_HHmmss`` labels in UTC."""
     return _events(spark, tables_dir).select(
