@@ -1,35 +1,38 @@
 """Byte-level byte-pair encoding and decoding.
 
-Each text is cut into words; the ranked merges are folded over the bytes of every distinct word of a
-task once, and all its occurrences share the result. Decoding concatenates the byte strings of the ids.
+Each text is cut into words; the ranked merges are folded over the bytes of all distinct words of many texts
+at once, and all occurrences of a word share the result. Decoding concatenates the byte strings of the ids.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.common import id_and_text
+from streamlens.llm.common import id_and_text, parts_of_size, runs, split_at_spaces
 
 #: Unicode white space, as a character class body; Python's own ``\\s`` has four characters more.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Contractions, letters, digits and other signs, each with a leading space if there is one, and white space.
 _WORD = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACES}\p{{L}}\p{{N}}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
 )
-_TWO_SPACES = re.compile(rf"[{_SPACE}][{_SPACE}]")
+#: A space inside or at the end of a run of white space, where a text can't be cut.
+_INNER_SPACE = f"[{_SPACES}] ([{_SPACES}]|$)"
 
-#: Distinct strings whose ids a task remembers at a time, and the longest of them in characters.
-CACHED = 1_000_000
-CACHED_CHARS = 100
+#: Bytes of texts, or of ids, that are worked on together; they need about thirty times as much memory.
+PART = 4_000_000
+#: Longer words are merged one by one.
+LONG_WORD = 200
+NONE = 2**32 - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,23 +41,63 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of a word: join the neighbours of lowest rank, leftmost first, until none can be joined."""
-    if word in ranks:
-        return [ranks[word]]
-    if len(word) > 200:
-        return _merge_long_word(word, ranks)
-    parts = [word[i : i + 1] for i in range(len(word))]
-    known = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:])]
-    while known and (best := min(known)) < len(ranks):
-        i = known.index(best)
-        parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        del known[i]
-        if i:
-            known[i - 1] = ranks.get(parts[i - 1] + parts[i], len(ranks))
-        if i < len(known):
-            known[i] = ranks.get(parts[i] + parts[i + 1], len(ranks))
-    return [ranks[p] for p in parts]
+class Merges:
+    """The ranked merges as arrays: which two neighbouring ids join, and to which id."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.pieces, self.piece_ids = pa.array(ranks, pa.binary()), np.fromiter(ranks.values(), np.int64, len(ranks))
+        cuts = ((r, ranks.get(p[:i]), ranks.get(p[i:])) for p, r in ranks.items() for i in range(1, len(p)))
+        joins = np.array([(a << 32 | b, r) for r, a, b in cuts if a is not None and b is not None], np.int64).reshape(-1, 2)
+        self.pairs, self.joined = joins[joins[:, 0].argsort()].T.copy()
+        self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        self.of_bytes = self.join(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id, which is also the rank, of each pair joined, or NONE."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.joined[at], NONE)
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word: join the neighbours of lowest rank, leftmost first, until none can be joined."""
+        words = words.cast(pa.large_binary())
+        whole = pc.index_in(words.cast(pa.binary()), value_set=self.pieces)
+        known = np.flatnonzero(whole.is_valid())
+        long = np.flatnonzero(pc.and_(whole.is_null(), pc.greater(pc.binary_length(words), LONG_WORD)))
+        other = np.setdiff1d(np.arange(len(words)), np.append(known, long), assume_unique=True)
+        found = [(known, self.piece_ids[whole.drop_null().to_numpy()])]
+        for i in long.tolist():
+            ids = _merge_long_word(words[i].as_py(), self.ranks)
+            found.append((np.full(len(ids), i), np.array(ids)))
+        found += [(other[word], ids) for word, ids in self._folded(words.take(pa.array(other)))]
+        word, ids = map(np.concatenate, zip(*found))
+        ends = np.append(0, np.bincount(word, minlength=len(words)).cumsum()) * 4
+        packed = ids[word.argsort(kind="stable")].astype("<u4")
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+
+    def _folded(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge once in every word at a time; yield the words' numbers and ids as words are finished."""
+        data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+        word = np.repeat(np.arange(len(words)), pc.binary_length(words).to_numpy())
+        ids = self.byte_ids[data]
+        rank = np.append(self.of_bytes[data[:-1].astype(np.int64) * 256 + data[1:]], NONE)[: len(ids)]
+        rank[:-1][word[1:] != word[:-1]] = NONE
+        while len(ids):
+            starts = np.append(0, np.flatnonzero(word[1:] != word[:-1]) + 1)
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(ids)))
+            keep = lowest < NONE
+            yield word[~keep], ids[~keep]
+            at = np.flatnonzero((rank == lowest) & keep)
+            at = at[np.diff(word[at], prepend=-1) != 0]  # the leftmost in each word
+            ids[at] = rank[at]
+            rank[at] = rank[at + 1]  # the end of a word stays one
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            word, ids, rank = word[keep], ids[keep], rank[keep]
+            for left in (at[at > 0] - 1, at[at < len(ids) - 1]):
+                left = left[word[left] == word[left + 1]]
+                rank[left] = self.join(ids[left], ids[left + 1])
 
 
 def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -80,22 +123,29 @@ def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:j]] for i, j in sorted(end.items())]
 
 
-def encode_text(text: str, ranks: dict[bytes, int], known: dict[str, bytes]) -> bytes:
-    """The ids of ``text`` as little-endian unsigned 32-bit numbers; ``known`` remembers strings."""
-    if _TWO_SPACES.search(text):
-        parts = _WORD.findall(text)
-    else:  # no word then crosses a space, so whole space-separated strings can be remembered
-        first, *rest = text.split(" ")
-        parts = [first, *(" " + r for r in rest)]
-    for part in set(parts):
-        if part not in known:
-            ids = [i for word in _WORD.findall(part) for i in merge_word(word.encode(), ranks)]
-            known[part] = np.array(ids, "<u4").tobytes()
-    packed = b"".join(map(known.__getitem__, parts))
-    for part in parts:
-        if len(part) > CACHED_CHARS:
-            known.pop(part, None)
-    return packed
+def _cut_and_encode(strings: pa.Array, merges: Merges) -> pa.Array:
+    """The packed ids of each string."""
+    cut = [[s] if s[s[:1] == " " :].isalpha() else _WORD.findall(s) for s in strings.to_pylist()]
+    words = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+    offsets = np.append(0, np.fromiter(map(len, cut), np.int64, len(cut)).cumsum())
+    return runs(merges.ids(words.dictionary).take(words.indices), offsets)
+
+
+def encode_texts(texts: pa.Array, merges: Merges) -> pa.Array:
+    """The ids of each text as little-endian unsigned 32-bit numbers.
+
+    Texts are cut before each space, and distinct strings encoded once. Where white space would be cut that
+    belongs together, the text stays whole.
+    """
+    whole = pc.match_substring_regex(texts, _INNER_SPACE)
+    strings, of_text = split_at_spaces(texts.filter(pc.invert(whole)))
+    codes, first = strings.indices.to_numpy().astype(np.int64), of_text[:-1]
+    without_space = strings.dictionary.take(pa.array(codes[first]))
+    codes[first] = len(strings.dictionary) + np.arange(len(first))
+    with_space = pc.binary_join_element_wise("", strings.dictionary, " ")
+    by_string = _cut_and_encode(pa.concat_arrays([with_space, without_space]), merges)
+    encoded = pa.concat_arrays([runs(by_string.take(pa.array(codes)), of_text), _cut_and_encode(texts.filter(whole), merges)])
+    return encoded.take(pa.array(np.argsort(np.argsort(whole, kind="stable"))))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,18 +157,24 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
+        merges = Merges(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [encode_text(t.as_py(), shared.value, known) for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-                if len(known) > CACHED:
-                    known.clear()
+            for start, end in parts_of_size(batch.column(1), PART):
+                part = batch.slice(start, end - start)
+                ids = encode_texts(part.column(1), merges).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids binary")
 
 
+def _decoded(packed: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The byte string of each row's ids."""
+    ids = np.frombuffer(b"".join(packed.drop_null().to_pylist()), "<u4")
+    ends = np.append(0, pc.fill_null(pc.binary_length(packed), 0).to_numpy().cumsum(dtype=np.int64) // 4)
+    texts = runs(pieces.take(pa.array(ids)).cast(pa.large_binary()), ends).cast(pa.binary())
+    return pc.if_else(packed.is_valid(), texts, None)
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``text_bytes``: the byte strings of its ``ids``, concatenated. Null ids give null."""
     pieces = [b""] * (max(ranks.values(), default=-1) + 1)
@@ -126,9 +182,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         pieces[rank] = piece
     shared = encoded.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.pandas_udf("binary")
-    def join(ids: pd.Series) -> pd.Series:
-        piece = shared.value.__getitem__
-        return ids.map(lambda packed: b"".join(map(piece, np.frombuffer(packed, "<u4").tolist())), na_action="ignore")
+    @F.arrow_udf("binary")
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = pa.array(shared.value, pa.binary())
+        for batch in batches:
+            texts = [_decoded(batch.slice(start, end - start), known) for start, end in parts_of_size(batch, PART)]
+            yield pa.concat_arrays([pa.array([], pa.binary()), *texts])
 
     return encoded.withColumn("text_bytes", join("ids"))

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +64,23 @@ def sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Tab
             held.append(batch.slice(a, b - a))
     if held:
         yield key, pa.Table.from_batches(held)
+
+
+def runs(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Concatenate runs of neighbouring byte strings: the n-th run starts at part ``offsets[n]``."""
+    ends = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset :][offsets]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), parts.buffers()[2]])
+
+
+def split_at_spaces(strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces between spaces, coded by their distinct values, and where each string's pieces start."""
+    split = pc.split_pattern(strings, " ")
+    offsets = split.offsets.to_numpy()
+    return split.flatten().dictionary_encode(), offsets - offsets[0]
+
+
+def parts_of_size(strings: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Where to cut an array into parts of about ``size`` bytes, as starts and ends."""
+    ends = pc.fill_null(pc.binary_length(strings), 0).to_numpy().cumsum(dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+    return zip(starts.tolist(), np.append(starts[1:], len(strings)).tolist())

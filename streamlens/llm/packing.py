@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from streamlens.llm.common import id_and_text, written
+from streamlens.llm.common import id_and_text, runs, split_at_spaces, written
 
 #: Rest lengths are rounded up to a multiple of this for the linear program.
 LENGTH_STEP = 8
@@ -50,19 +50,6 @@ _UNSEEN = [*range(33), *range(127, 161), 173]
 _BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(_UNSEEN) if byte != ord(" ")}
 
 
-def _runs(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
-    """Concatenate runs of neighbouring byte strings: the n-th run starts at part ``offsets[n]``."""
-    ends = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset :][offsets]
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), parts.buffers()[2]])
-
-
-def _split(strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The pieces between spaces, coded by their distinct values, and where each string's pieces start."""
-    split = pc.split_pattern(strings, " ")
-    offsets = split.offsets.to_numpy()
-    return split.flatten().dictionary_encode(), offsets - offsets[0]
-
-
 class WordTokenizer:
     """Token ids of texts under a lower-casing BPE tokenizer that drops white space and marks word ends.
 
@@ -85,10 +72,10 @@ class WordTokenizer:
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        strings, of_text = _split(texts)
-        words, of_string = _split(_spaced(strings.dictionary))
-        by_string = _runs(self._encoded(words.dictionary).take(words.indices), of_string)
-        packed = _runs(by_string.take(strings.indices), of_text)
+        strings, of_text = split_at_spaces(texts)
+        words, of_string = split_at_spaces(_spaced(strings.dictionary))
+        by_string = runs(self._encoded(words.dictionary).take(words.indices), of_string)
+        packed = runs(by_string.take(strings.indices), of_text)
         ends = np.frombuffer(packed.buffers()[1], np.int64) // self.kind.itemsize
         ids = np.frombuffer(packed.buffers()[2] or b"", self.kind)
         return (ids[a:b] for a, b in zip(ends, ends[1:]))

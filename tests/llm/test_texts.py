@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,17 @@ def test_byte_tokens_equal_the_library_and_round_trip(docs, texts, ranks):
 
 def test_long_words_merge_like_short_ones(ranks):
     word = b"thetionandqqzz" * 14
-    assert byte_bpe._merge_long_word(word, ranks) == byte_bpe.merge_word(word, ranks)
+    packed = byte_bpe.Merges(ranks).ids(pa.array([word[:196], b"", b"qqzz"])).to_pylist()
+    assert np.frombuffer(packed[0], "<u4").tolist() == byte_bpe._merge_long_word(word[:196], ranks)
+    assert packed[1] == b"" and packed[2]
+
+
+def test_ids_of_any_white_space_equal_the_library(ranks):
+    """Made-up texts with every short mix of letters, spaces, line ends and other signs."""
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(t) for n in range(6) for t in itertools.product(["a", " ", "\n", "'s", "\u3000"], repeat=n)]
+    found = byte_bpe.encode_texts(pa.array(texts), byte_bpe.Merges(ranks)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode_ordinary(t) for t in texts]
 
 
 def test_pieces_hold_every_token_once_with_little_padding(docs, texts):
