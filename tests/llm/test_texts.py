@@ -92,6 +92,15 @@ def test_personal_data_spans():
     assert pii.find_spans("code 123-45-6789") == []
 
 
+@pytest.mark.parametrize("after", ["", " BIC BKAUATWW", " 250 EUR", " EUR 1000", "BIC", " DE89 3704 0044 0532 0130 00"])
+def test_account_numbers_end_where_their_country_says(after):
+    """Published example numbers; what follows them is made up."""
+    for account in ("AT61 1904 3002 3457 3201", "BE68539007547034", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"):
+        text = f"pay {account}{after}"
+        found = [text[a:b] for kind, a, b, _ in pii.find_spans(text) if kind == "iban"]
+        assert found == [account] + [after.strip()] * after.startswith(" DE")
+
+
 def test_licences_with_and_without_edits():
     n, found = licenses.find_notices("Under the MIT License. See: GNU Genral Public Licence; CC BY-NC")
     assert n == 12
