@@ -6,11 +6,13 @@ agree: the *anchor* of a string is its 20-byte part with the smallest hash, whic
 alone. Neighbouring strings mostly share an anchor; together they form a *fragment*.
 
 1. Each chunk of documents sends its anchors' hashes, each once, to find those that other chunks have.
-2. Fragments around repeated anchors are sent to the anchor's bucket, equal ones of a chunk once. Anchors
-   that very many chunks share are sent string by string instead, so no bucket gathers them.
+2. Fragments around repeated anchors are sent to the anchor's bucket, equal ones of a chunk once; the
+   places of the others stay with the chunk. Anchors that very many chunks share are sent string by string
+   instead, so no bucket gathers them.
 3. Each bucket sorts the suffixes of its differing fragments: a multikey quicksort to a shallow depth,
    then blind tries for the groups that still agree. Equal strings become neighbours, and the smallest id
    among them decides.
+4. Each chunk applies the verdict on a fragment to all places where the document repeats it.
 """
 
 from __future__ import annotations
@@ -36,7 +38,10 @@ SORTED = 200_000
 SHALLOW = 16
 
 _NO_ID = -(2**63)
+#: Repeated strings of a row: the first one's start, and the place after the last one's start.
 _RANGE = np.dtype([("row", "<i4"), ("start", "<i4"), ("end", "<i4")])
+#: ``times`` copies, end to end from ``start`` on, of the ``strings`` strings from ``source`` on.
+_COPIES = np.dtype([("source", "<i4"), ("start", "<i4"), ("strings", "<i4"), ("times", "<i4")])
 _FRAGMENT = np.dtype([("doc_id", "<i8"), ("anchor", "<u4"), ("row", "<i4"), ("start", "<i4"), ("size", "<i4")])
 
 
@@ -55,8 +60,22 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of the strings that share an anchor, and the anchor's hash.
+def _recurring(block: np.ndarray, first: np.ndarray, last: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
+    """Whether each fragment follows an equal one directly, as in a run of one sign."""
+    strings = last - first + 1
+    same = np.zeros(len(first), bool)
+    same[1:] = (np.diff(anchors) == 0) & (np.diff(strings) == 0) & (first[1:] == last[:-1] + 1)
+    at = np.flatnonzero(same)
+    words = _words(block, 0, len(block) - 7)
+    size = strings[at] + length - 1
+    for depth in range(0, size.max(initial=0), 8):
+        here = first[at] + np.minimum(depth, size - 8)
+        same[at] &= words[here] == words[here - strings[at]]
+    return same
+
+
+def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of the strings that share an anchor, the anchor's hash, and how often they follow in a row.
 
     ``data`` holds documents end to end, ``ends`` where they end. Strings lie within one document.
     """
@@ -81,12 +100,14 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
             continue
         cut = np.flatnonzero((np.diff(anchor[starts]) != 0) | (np.diff(starts) != 1)) + 1
         first, last = starts[np.append(0, cut)], starts[np.append(cut, len(starts)) - 1]
-        found.append((first + at, last + at, hashes[anchor[first]]))
+        anchors = hashes[anchor[first]]
+        heads = np.flatnonzero(~_recurring(block, first, last, anchors, length))
+        found.append((first[heads] + at, last[heads] + at, anchors[heads], np.diff(np.append(heads, len(first)))))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    first, last, anchors = map(np.concatenate, zip(*found))
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    first, last, anchors, times = map(np.concatenate, zip(*found))
     # Anchors have small hashes; multiplying spreads them evenly, so that their top bits can choose a bucket.
-    return first, last, anchors * np.uint64(0x9E3779B97F4A7C15)
+    return first, last, anchors * np.uint64(0x9E3779B97F4A7C15), times
 
 
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,8 +198,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def send_fragments(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         ids, data, ends, _ = _chunk(rows)
-        first, last, hashes = anchored_runs(data, ends, length)
+        first, last, hashes, times = anchored_runs(data, ends, length)
         marks = hashes >> shift
+        again = times > 1
+        in_a_row = _copies(first[again], last[again] + 1, (last - first)[again] + 1, times[again] - 1)
         known = {c: _marks(answers["bucket"], answers[c]) for c in ("anchors", "hot")}
         values, place, counts = np.unique(marks, return_inverse=True, return_counts=True)
         hot = np.isin(marks, known["hot"])
@@ -190,36 +213,47 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         row = np.searchsorted(ends, first, "right")
         begin = np.append(0, ends)[row]
 
-        buffer, seen, sent, gone, pieces = data.tobytes(), {}, [], [], []
-        for i, (a, b, doc) in enumerate(zip(first.tolist(), (last + length).tolist(), ids[row].tolist())):
+        buffer, seen, sent, gone, pieces, copied, source = data.tobytes(), {}, [], [], [], [], []
+        held_by = ids[row].tolist()
+        for i, (a, b) in enumerate(zip(first.tolist(), (last + length).tolist())):
             piece = buffer[a:b]
-            if seen.setdefault(piece, doc) < doc:
-                gone.append(i)
-            else:
+            earlier = seen.setdefault(piece, i)
+            if earlier == i:
                 sent.append(i)
                 pieces.append(piece)
+            elif held_by[earlier] < held_by[i]:
+                gone.append(i)
+            else:
+                copied.append(i)
+                source.append(earlier)
         single = len(first) - len(strings)
         for j, i in enumerate(sent):
             if i >= single:
                 marks[i] = np.uint64(xxhash.xxh64_intdigest(pieces[j])) >> shift
         local = np.zeros(len(gone), _RANGE)
-        local["row"], local["start"], local["end"] = row[gone], (first - begin)[gone], (last - begin)[gone] + length
-        out = [{"bucket": 0, "chunk": key[0].as_py(), "fragments": b"", "bytes": b"", "gone": _merged(local).tobytes()}]
+        local["row"], local["start"], local["end"] = row[gone], (first - begin)[gone], (last - begin)[gone] + 1
+        copies = np.append(_copies(first[source], first[copied], (last - first)[copied] + 1, 1), in_a_row)
+        # What the chunk knows itself goes past the buckets, under a number of its own.
+        chunk = key[0].as_py()
+        own = {"gone": _merged(local).tobytes(), "copies": copies.tobytes()}
+        out = [{"bucket": -1 - chunk, "chunk": chunk, "fragments": b"", "bytes": b"", **own}]
         about = np.zeros(len(sent), _FRAGMENT)
         about["doc_id"], about["row"], about["start"] = ids[row[sent]], row[sent], (first - begin)[sent]
         about["size"], about["anchor"] = (last - first)[sent] + length, marks[sent] & np.uint64(0xFFFFFFFF)
         for bucket, at in _by_bucket(marks[sent] >> np.uint64(32)):
             text = b"".join(map(pieces.__getitem__, at.tolist()))
-            out.append({"bucket": bucket, "chunk": key[0].as_py(), "fragments": about[at].tobytes(), "bytes": text, "gone": b""})
+            out.append({"bucket": bucket, "chunk": chunk, "fragments": about[at].tobytes(), "bytes": text, "gone": b"", "copies": b""})
         return pa.Table.from_pylist(out, fragment_schema)
 
     def judge(key: tuple, rows: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            return rows.select(["chunk", "gone", "copies"])
         per_row = [np.frombuffer(f, _FRAGMENT) for f in rows["fragments"].to_pylist()]
         gone = _repeated(np.concatenate(per_row), b"".join(rows["bytes"].to_pylist()), length)
         of_row = np.searchsorted(np.cumsum([len(f) for f in per_row]), gone[0], "right")
         cuts = np.searchsorted(of_row, np.arange(len(per_row) + 1))
-        found = [g + _merged(gone[1][a:b]).tobytes() for g, a, b in zip(rows["gone"].to_pylist(), cuts, cuts[1:])]
-        return pa.Table.from_arrays([rows["chunk"], pa.array(found, pa.binary())], ["chunk", "gone"])
+        found = [_merged(gone[1][a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
+        return pa.Table.from_arrays([rows["chunk"], pa.array(found, pa.binary()), rows["copies"]], ["chunk", "gone", "copies"])
 
     def cut(key: tuple, rows: pa.Table, verdicts: pa.Table) -> pa.Table:
         ids, data, ends, _ = _chunk(rows)
@@ -228,6 +262,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         change = np.zeros(len(data) + 1, np.int32)
         np.add.at(change, begins[gone["row"]] + gone["start"], 1)
         np.add.at(change, begins[gone["row"]] + gone["end"], -1)
+        repeated = np.cumsum(change) > 0
+        # Copies of single fragments come first, as they may head copies in a row.
+        for source, start, strings, times in np.frombuffer(b"".join(verdicts["copies"].to_pylist()), _COPIES).tolist():
+            for k in np.flatnonzero(repeated[source : source + strings]).tolist():
+                repeated[start + k : start + strings * times : strings] = True
+        change[:] = 0
+        change[np.flatnonzero(repeated[1:] & ~repeated[:-1]) + 1] = 1
+        change[0] = repeated[0]
+        change[np.flatnonzero(repeated[:-1] & ~repeated[1:]) + length] -= 1
         covered = np.cumsum(change[:-1]) > 0
         out = []
         for doc_id, a, b in zip(ids.tolist(), begins.tolist(), ends.tolist()):
@@ -239,7 +282,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     long, binary = pa.int64(), pa.binary()
     anchor_schema = pa.schema({"bucket": long, "chunk": long, "anchors": binary})
     shared_schema = pa.schema({"bucket": long, "chunk": long, "anchors": binary, "hot": binary})
-    fragment_schema = pa.schema({"bucket": long, "chunk": long, "fragments": binary, "bytes": binary, "gone": binary})
+    fragment_schema = pa.schema({"bucket": long, "chunk": long, "fragments": binary, "bytes": binary, "gone": binary, "copies": binary})
     result_schema = pa.schema({"doc_id": long, "n_bytes": long, "n_removed": long, "n_spans": long, "kept": binary})
 
     anchors = chunks.groupBy("chunk").applyInArrow(send_anchors, "bucket long, chunk long, anchors binary")
@@ -247,9 +290,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     fragments = (
         chunks.groupBy("chunk")
         .cogroup(shared.groupBy("chunk"))
-        .applyInArrow(send_fragments, "bucket long, chunk long, fragments binary, bytes binary, gone binary")
+        .applyInArrow(send_fragments, "bucket long, chunk long, fragments binary, bytes binary, gone binary, copies binary")
     )
-    verdicts = fragments.groupBy("bucket").applyInArrow(judge, "chunk long, gone binary")
+    verdicts = fragments.groupBy("bucket").applyInArrow(judge, "chunk long, gone binary, copies binary")
     return (
         chunks.groupBy("chunk")
         .cogroup(verdicts.groupBy("chunk"))
@@ -266,6 +309,12 @@ def _marks(buckets: pa.ChunkedArray, lists: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
+def _copies(source: np.ndarray, start: np.ndarray, strings: np.ndarray, times: np.ndarray | int) -> np.ndarray:
+    copies = np.zeros(len(start), _COPIES)
+    copies["source"], copies["start"], copies["strings"], copies["times"] = source, start, strings, times
+    return copies
+
+
 def _merged(ranges: np.ndarray) -> np.ndarray:
     """Ranges in order of row and start, with those that follow each other joined."""
     ranges = ranges[np.lexsort((ranges["start"], ranges["row"]))]
@@ -301,7 +350,7 @@ def _repeated_runs(
 
 
 def _repeated(fragments: np.ndarray, text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranges whose strings a smaller id holds too, and the fragment of each, in order."""
+    """The fragment of each range of strings that a smaller id holds too, and the ranges, in order."""
     ends = np.cumsum(fragments["size"], dtype=np.int64)
     begins = ends - fragments["size"]
     numbers: dict[bytes, int] = {}
@@ -339,6 +388,6 @@ def _repeated(fragments: np.ndarray, text: bytes, length: int) -> tuple[np.ndarr
     found["row"] = fragments["row"][source]
     start = fragments["start"][source]
     found["start"] = start + np.append(np.zeros(len(whole), np.int64), a[run])
-    found["end"] = start + np.append(fragments["size"][whole], b[run] + length)
+    found["end"] = start + np.append(fragments["size"][whole] - length, b[run]) + 1
     ordered = np.argsort(source, kind="stable")
     return source[ordered], found[ordered]

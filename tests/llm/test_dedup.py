@@ -122,6 +122,25 @@ def test_repeated_strings_equal_brute_force(docs, texts, monkeypatch, hot_chunks
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == _without_repeats(texts, 50)
 
 
+@pytest.mark.parametrize("hot_chunks", [1_000, 2])
+def test_passages_repeated_within_a_document_are_sent_once(spark, monkeypatch, hot_chunks):
+    """Made-up texts: runs of one sign and of short patterns, and a line between others many times."""
+    line, other = "status of the first machine on the second floor is fine\n", "nothing to report from any of the other machines now\n"
+    texts = {i: f"{i} start " + "=" * (3_000 + i) + f" {i} " + "ab " * 900 + "".join((line, other)[n * n * i % 7 % 2] for n in range(200)) for i in range(1, 7)}
+    texts |= {7: "=" * 49 + line * 3, 8: line[:50] + "#" * 4_000, 9: "#" * 51 + other * 40}
+    judged = suffix_dedup._repeated
+
+    def few(fragments, text, length):
+        assert len(fragments) < 1_500, f"{len(fragments)} fragments in one bucket"
+        return judged(fragments, text, length)
+
+    monkeypatch.setattr(suffix_dedup, "_repeated", few)
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(suffix_dedup, "HOT_CHUNKS", hot_chunks)
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == _without_repeats(texts, 50)
+
+
 def test_suffix_order_is_that_of_sorted_strings():
     rng = np.random.default_rng(1)
     text = np.tile(rng.choice(np.frombuffer(b"aaaaab", np.uint8), 300), 3)
