@@ -9,7 +9,7 @@ from streamlens.session import run_dir
 from streamlens.sinks import versioned
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
-from streamlens.streaming.stateful import pair_average_stream
+from streamlens.streaming.stateful import PairAverageStream
 
 
 def keyed_pair_average_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,10 +19,15 @@ def keyed_pair_average_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: pair means per key, the waiting unpaired value kept as keyed state."""
-    pairs = pair_average_stream(read_table_stream(spark, tables_dir, "keyed_numbers"))
     out = run_dir(spark, "keyed_pair_average")
-    runner.replay(pairs, f"{out}/checkpoint", "append", path=f"{out}/rows")
-    return spark.read.parquet(f"{out}/rows").select("key", "pair_no", "average")
+    return run_pair_averages(read_table_stream(spark, tables_dir, "keyed_numbers"), out)
+
+
+def run_pair_averages(numbers: DataFrame, out: str) -> DataFrame:
+    """Average what the stream ``numbers`` holds now, resuming from ``out``; all pairs so far."""
+    engine = PairAverageStream(out)
+    runner.replay(numbers, f"{out}/checkpoint", foreach_batch=engine)
+    return engine.pairs(numbers.sparkSession)
 
 
 def keyed_pair_average_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:

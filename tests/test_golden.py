@@ -136,6 +136,22 @@ def test_expiring_pair_average(spark):
     assert got == [(4, 1, 7), (5, 1, 1), (5, 2, 8)]
 
 
+def test_pair_averages_split_a_hot_key_and_carry_its_waiting_value(spark, tmp_path):
+    from streamlens.operators.runs import pair_average
+    from streamlens.streaming.stateful import PairAverageStream
+
+    data = [(s, 1 if s % 4 else s % 3, (s * 7) % 11 - 5 if s % 5 else None) for s in range(1, 60)]
+    # Row 21 comes again at the start of the second part.
+    parts = [data[:21], [data[20], *data[21:38]], [], data[38:]]
+    schema = "seq long, key long, value long"
+    engine = PairAverageStream(str(tmp_path), rows_per_chunk=4)
+    for i, part in enumerate(parts):
+        engine(spark.createDataFrame(part, schema), i)
+    engine(spark.createDataFrame(parts[3], schema), 3)  # a batch run again replaces its results
+    table = pair_average(spark.createDataFrame(sum(parts, []), schema), ["key"], "value", "seq")
+    assert rows(engine.pairs(spark), "key", "pair_no", "average") == rows(table, "key", "pair_no", "average")
+
+
 def test_pair_average_stream_equals_table_over_parts(spark, tmp_path):
     from streamlens.operators.runs import expiring_pair_average, pair_average
     from streamlens.sources.tables import read_parquet_stream
