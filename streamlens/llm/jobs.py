@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import byte_bpe, exact_dedup, licenses, packing, pii, simhash, suffix_dedup, toxicity
+from streamlens.llm import byte_bpe, collocations, exact_dedup, licenses, packing, pii, secret_scan, simhash, suffix_dedup, toxicity
 from streamlens.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -133,3 +133,22 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts, of which the largest id stays."""
     found = exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in each text; the digest covers those with a known shape.
+
+    The character models learn from all documents: secrets of a known shape against all other strings.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    found = secret_scan.secrets(docs, secret_scan.train(docs))
+    shaped = secret_scan.KINDS[:3]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in shaped]
+    base = F.filter("secrets", lambda s: s["kind"].isin(*shaped))
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
