@@ -4,8 +4,9 @@ Only the longest windows are counted: each word with the two that follow it, pad
 ends. Spark's ROLLUP then adds them up over ever shorter prefixes, which gives the counts of all pairs and
 single words, so no shorter phrase is ever listed by itself.
 
-Most windows of three words occur once. A phrase can't be frequent if a pair of words in it isn't, so pairs
-are first counted by their hashes, and windows are cut short at pairs that certainly occur too seldom.
+Most windows of three words occur once or twice, and shuffling them all would take many times the size of the
+texts. So the hashes of pairs, and then of windows whose pairs are frequent, are counted first: a bit filter of
+the frequent ones cuts every window short that certainly occurs too seldom. It changes no count that is returned.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from streamlens.llm.common import join_groups, parts_of_size, sorted_runs, split_at_spaces, written
 
 #: Bytes of text whose words are counted together in a task before they are shuffled.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Parts in which a language's phrases are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 
@@ -48,10 +49,23 @@ class _Words:
         self.ends = self.codes == pc.index(self.distinct, _END).as_py()
         self.seed = xxhash.xxh32_intdigest(lang.encode())
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each word and the next one, and whether both stand in one piece."""
-        hashes = np.array([xxhash.xxh64_intdigest(w, self.seed) for w in self.distinct.to_pylist()], np.uint64)[self.codes]
-        return hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:], ~(self.ends[:-1] | self.ends[1:])
+    def leads(self, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 2 and 3 words from each word on: their hash, and whether they may be frequent.
+
+        A phrase has to stand in one piece and to pass its length's filter and those of its parts; filters that
+        are still missing let all pass. Stops after the first missing one.
+        """
+        words = np.array([xxhash.xxh64_intdigest(w, self.seed) for w in self.distinct.to_pylist()], np.uint64)[self.codes]
+        hashes, maybe = words, ~self.ends
+        for k, passed in enumerate([*filters, None][:2], 1):
+            hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
+            maybe = maybe[:-1] & maybe[1:]
+            if passed is None:
+                yield hashes, maybe
+                return
+            spots = hashes >> np.uint64(64 - (passed.size * 8).bit_length() + 1)
+            maybe &= (passed[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            yield hashes, maybe
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
@@ -64,23 +78,26 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
                 yield lang, _Words(texts[start:end], lang)
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int, filter_bits: int) -> np.ndarray:
-    """A bit filter, packed, of the hashes of all pairs of words that occur ``min_count`` times or more.
+def _frequent(texts: DataFrame, shorter: list[np.ndarray], min_count: int, filter_bits: int) -> np.ndarray:
+    """A bit filter, packed, of the hashes of all phrases that occur ``min_count`` times or more.
+
+    They have two words, or one more than the phrases of the last filter in ``shorter``.
 
     The top bits of a hash are its place in the filter, so each bucket of hashes fills a stretch of its own.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 << min(20, max(8, (size >> 24).bit_length()))
     to_bucket, to_spot = (np.uint64(64 - n.bit_length() + 1) for n in (buckets, filter_bits))
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _parts(batches):
-            pairs, whole = words.pairs()
-            found, counts = np.unique(pairs[whole], return_counts=True)
+            *_, (hashes, maybe) = words.leads(known.value)
+            found, counts = np.unique(hashes[maybe], return_counts=True)
             found = np.repeat(found, np.minimum(counts, min_count))  # more copies say no more
             used, starts = np.unique(found >> to_bucket, return_index=True)
             packed = [part.tobytes() for part in np.split(found, starts[1:])] if len(found) else []
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(packed, pa.binary())], ["bucket", "pairs"])
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(packed, pa.binary())], ["bucket", "hashes"])
 
     def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, run in sorted_runs(batches):
@@ -88,18 +105,18 @@ def _frequent_pairs(texts: DataFrame, min_count: int, filter_bits: int) -> np.nd
             bits = np.zeros(filter_bits // buckets, bool)
             bits[(found[counts >= min_count] >> to_spot) % np.uint64(len(bits))] = True
             filled = np.packbits(bits, bitorder="little").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int64()), pa.array([filled], pa.binary())], ["bucket", "pairs"])
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int64()), pa.array([filled], pa.binary())], ["bucket", "hashes"])
 
-    schema = "bucket long, pairs binary"
+    schema = "bucket long, hashes binary"
     dealt = texts.mapInArrow(hashed, schema).repartition("bucket").sortWithinPartitions("bucket")
     packed = np.zeros((buckets, filter_bits // buckets // 8), np.uint8)
     for row in dealt.mapInArrow(marked, schema).toLocalIterator():
-        packed[row.bucket] = np.frombuffer(row.pairs, np.uint8)
+        packed[row.bucket] = np.frombuffer(row.hashes, np.uint8)
     return packed.reshape(-1)
 
 
 def phrase_counts(
-    docs: DataFrame, min_count: int = 10, filter_bits: int = 1 << 28, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, min_count: int = 10, filter_bits: int = 1 << 27, text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
     """How often each phrase of one to three words occurs within the pieces of a language's texts.
 
@@ -111,22 +128,18 @@ def phrase_counts(
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count, filter_bits))
-    to_spot = np.uint64(64 - filter_bits.bit_length() + 1)
+    filters: list[np.ndarray] = []
+    for _ in range(2):
+        filters.append(_frequent(texts, filters, min_count, filter_bits))
+    known = docs.sparkSession.sparkContext.broadcast(filters)
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _parts(batches):
-            pairs, whole = words.pairs()
-            spots = pairs >> to_spot
-            joined = whole & ((frequent.value[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1)
-            joined = np.append(joined, [False, False])
-            # Lead columns: each word, and the next two as far as their pairs may be frequent.
-            codes = np.append(words.codes, [0, 0])
-            leads = [
-                pa.array(codes[:-2]),
-                pa.array(codes[1:-1], mask=~joined[:-1]),
-                pa.array(codes[2:], mask=~(joined[:-1] & joined[1:])),
-            ]
+            # Lead columns: each word, and the next ones as long as they may be part of a frequent phrase.
+            leads = [pa.array(words.codes)]
+            for k, (_, maybe) in enumerate(words.leads(known.value), 1):
+                following, shown = np.append(words.codes[k:], [0] * k), np.append(maybe, [False] * k)
+                leads.append(pa.array(following[: len(words.codes)], mask=~shown[: len(words.codes)]))
             names = ["first", "second", "third"]
             counted = pa.table(leads, names).filter(pa.array(~words.ends)).group_by(names, use_threads=False).aggregate([([], "count_all")])
             columns = [words.distinct.take(counted[c].combine_chunks()).cast(pa.string()) for c in names]

@@ -75,7 +75,12 @@ def log_ratios(secrets: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     Half of the random model is uniform, so secrets over an alphabet that was never seen count as random too.
     """
     secrets, ordinary = (c.reshape(_WIDTH, _WIDTH).astype(float) for c in (secrets, ordinary))
-    chance = lambda counts: (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)
+
+    def chance(counts: np.ndarray) -> np.ndarray:
+        """Of each character after each other one; what was seldom seen leans on how common the character is."""
+        common = (counts.sum(0) + 0.5) / (counts.sum(0) + 0.5).sum()
+        return (counts + 4 * common) / (counts.sum(1, keepdims=True) + 4)
+
     return np.log(0.5 * chance(secrets) + 0.5 / _WIDTH) - np.log(chance(ordinary))
 
 
