@@ -10,8 +10,9 @@ from streamlens.session import run_dir
 from streamlens.sinks import versioned
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
+from streamlens.streaming.closing import replay_to_end
 from streamlens.streaming.event_time import LatenessStream
-from streamlens.streaming.sessions import SessionStream
+from streamlens.streaming.sessions import merged_before_shuffle, session_runs
 
 BILLS = "bill_events"
 # Bills arrive up to two minutes out of time order; window state is kept that long.
@@ -67,14 +68,13 @@ def user_bill_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: per user, bills and their total for each run, emitted once the user is idle for 5 s.
 
     Bills arrive up to two minutes out of order, so a run is final once the
-    highest bill time seen is more than the gap plus that disorder past its end.
+    highest bill time seen is more than that disorder past its end.
     """
-    out = run_dir(spark, "user_bill_sessions")
-    engine = SessionStream(f"{out}/results", ["user"], "ts", 5.0, disorder_seconds=120.0, sums=["total"])
     bills = read_table_stream(spark, tables_dir, BILLS).filter(F.col("user").isNotNull())
-    runner.replay(bills.withColumnRenamed("amount", "total"), f"{out}/checkpoint", foreach_batch=engine)
-    engine.finish(spark)
-    return engine.runs(spark).select("user", "run_start", "run_end", F.col("count").alias("bills"), "total")
+    runs_of = lambda rows: session_runs(rows.withColumnRenamed("amount", "total"), ["user"], "ts", 5.0, ["total"])
+    with merged_before_shuffle(spark):
+        sessions = replay_to_end(bills, runs_of, "ts", BILL_DISORDER, run_dir(spark, "user_bill_sessions"))
+    return sessions.select("user", "run_start", "run_end", F.col("count").alias("bills"), "total")
 
 
 def late_tolerant_bill_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

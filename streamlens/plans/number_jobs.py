@@ -9,7 +9,10 @@ from streamlens.session import run_dir
 from streamlens.sinks import versioned
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
-from streamlens.streaming.stateful import PairAverageStream
+from streamlens.streaming.stateful import PairAverageStream, expiring_pair_average_stream
+
+# How far numbers may arrive behind the latest one before they are late.
+ARRIVAL_SLACK = "10 seconds"
 
 
 def keyed_pair_average_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +38,19 @@ def keyed_pair_average_expiring(spark: SparkSession, tables_dir: str) -> DataFra
     return runs.expiring_pair_average(read_table(spark, tables_dir, "keyed_numbers"), ["key"], "value", "seq", "ts", 1.0)
 
 
+def keyed_pair_average_expiring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: pair means where a waiting value lapses one second after it was stored, and leaves the state."""
+    numbers = read_table_stream(spark, tables_dir, "keyed_numbers").where("ts IS NOT NULL")
+    return run_expiring_pair_averages(numbers, run_dir(spark, "keyed_pair_average_expiring_stream"))
+
+
+def run_expiring_pair_averages(numbers: DataFrame, out: str) -> DataFrame:
+    """Average what the stream ``numbers`` holds now, resuming from ``out``; all pairs so far."""
+    pairs = expiring_pair_average_stream(numbers.withWatermark("ts", ARRIVAL_SLACK))
+    runner.replay(pairs, f"{out}/checkpoint", path=f"{out}/pairs")
+    return numbers.sparkSession.read.parquet(f"{out}/pairs")
+
+
 def metric_event_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per second per metric name over 60-second windows sliding by 5 seconds."""
     return metrics.event_rate(read_table(spark, tables_dir, "metric_events"), "name", "ts", "60 seconds", "5 seconds", 60.0)

@@ -7,17 +7,19 @@ what the stream emits under the checkpoint root, and return that output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions import minute_bucket
 from streamlens.operators import quality, runs, text, windows
 from streamlens.session import run_dir
-from streamlens.sinks import versioned
 from streamlens.sources import files
 from streamlens.sources.tables import read_table, read_table_stream
-from streamlens.streaming import runner
-from streamlens.streaming.sessions import SessionStream
+from streamlens.streaming import runner, stateful
+from streamlens.streaming.closing import replay_to_end
+from streamlens.streaming.sessions import merged_before_shuffle, session_runs
 
 LINES = "text_lines"
 # Lateness a stream of arrival-stamped lines tolerates before a window's state is dropped.
@@ -112,13 +114,48 @@ def word_count_until_idle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only open runs stay in state; a run leaves it when it is emitted.
     """
-    out = run_dir(spark, "word_count_until_idle")
-    engine = SessionStream(f"{out}/results", ["word"], "ts", 5.0, disorder_seconds=0.0)
-    lines = read_table_stream(spark, tables_dir, LINES).filter(F.col("ts").isNotNull())
-    occurrences = text.words(lines, "value", drop_empty=True, keep=("ts",))
-    runner.replay(occurrences, f"{out}/checkpoint", foreach_batch=engine)
-    engine.finish(spark)
-    return engine.runs(spark).select("word", "run_start", "run_end", "count")
+    occurrences = lambda lines: text.words(lines, "value", drop_empty=True, keep=("ts",))
+    lines = read_table_stream(spark, tables_dir, LINES).select("ts", "value")
+    runs_of = lambda rows: session_runs(occurrences(rows), ["word"], "ts", 5.0)
+    with merged_before_shuffle(spark):
+        return replay_to_end(lines, runs_of, "ts", ARRIVAL_SLACK, run_dir(spark, "word_count_until_idle"))
+
+
+def word_count_until_idle_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live stream: each word's count once no line with it has arrived for 5 seconds of wall-clock time.
+
+    Runs until the source is read and every word has been idle: ``word``, ``count`` and ``last_seen``.
+    """
+    out = run_dir(spark, "word_count_until_idle_wall_clock")
+    occurrences = text.words(read_table_stream(spark, tables_dir, LINES), "value", drop_empty=True)
+    live = runner.writer(stateful.count_until_idle_stream(occurrences, "word"), f"{out}/checkpoint", interval="1 second")
+    runner.drain(live.start(f"{out}/rows"))
+    return spark.read.parquet(f"{out}/rows")
+
+
+def count_triggered_concat_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: at every third line of a 10-second window, all its lines so far, as soon as it arrives."""
+    lines = read_table_stream(spark, tables_dir, LINES).where("ts IS NOT NULL").withWatermark("ts", ARRIVAL_SLACK)
+    out = run_dir(spark, "count_triggered_concat_stream")
+    runner.replay(stateful.count_triggered_concat_stream(lines), f"{out}/checkpoint", path=f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
+
+
+def _closed_windows(spark: SparkSession, tables_dir: str, job: str, result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    lines = read_table_stream(spark, tables_dir, LINES).select("ts", "value")
+    return replay_to_end(lines, result, "ts", ARRIVAL_SLACK, run_dir(spark, job))
+
+
+def offset_window_distinct_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: distinct line values per shifted 10-second window, once when the window closes."""
+    distinct = lambda rows: windows.window_distinct(rows, "value", "ts", "10 seconds", "5 seconds")
+    return _closed_windows(spark, tables_dir, "offset_window_distinct_lines_stream", distinct)
+
+
+def minute_line_ranking_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: a minute's distinct non-blank lines, most frequent first, once when the minute closes."""
+    ranking = lambda rows: windows.window_ranking(rows, "value", "ts", "1 minute")
+    return _closed_windows(spark, tables_dir, "minute_line_ranking_stream", ranking)
 
 
 def arrival_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,15 +171,10 @@ def minute_bucket_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def windowed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: non-empty words per 3-second window of arrival time.
 
-    The stream runs in update mode into per-batch snapshots; the returned table is
-    the newest count of every window and word once the input is consumed.
+    Each window is emitted once, when the watermark has passed it.
     """
-    lines = read_table_stream(spark, tables_dir, LINES).filter(F.col("ts").isNotNull())
-    counts = stream_word_counts(lines.withWatermark("ts", ARRIVAL_SLACK), "ts", "value", "3 seconds")
-    out = run_dir(spark, "windowed_word_count")
-    runner.replay(counts, f"{out}/checkpoint", "update", foreach_batch=versioned.snapshot_writer(f"{out}/snapshots"))
-    latest = versioned.read_latest(spark, f"{out}/snapshots", ["window_start", "word"])
-    return latest.select("window_start", "window_end", "word", "count")
+    count = lambda rows: stream_word_counts(rows, "ts", "value", "3 seconds")
+    return _closed_windows(spark, tables_dir, "windowed_word_count", count)
 
 
 def stream_word_counts(lines: DataFrame, ts: str, line: str, size: str) -> DataFrame:

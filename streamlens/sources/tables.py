@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from streamlens.session import local_path
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables (a file or a folder of parts)."""
@@ -24,12 +20,12 @@ def read_table_stream(
 ) -> DataFrame:
     """Read one Parquet table as a stream of its files.
 
-    A table stored as a single file is matched with a one-file glob, because a
-    file stream source watches folders or patterns rather than plain files.
+    The table may be one file or a folder, on any file system. A file stream source reads
+    folders and patterns but no plain file, so it gets a pattern that only this path matches.
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    source = f"{path}*" if os.path.isfile(local_path(path)) else path
+    source = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

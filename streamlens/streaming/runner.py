@@ -8,6 +8,7 @@ resumes after the last committed batch.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,22 @@ def await_done(query: StreamingQuery, timeout_seconds: float = 1800) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
+def drain(query: StreamingQuery, timeout_seconds: float = 1800) -> None:
+    """Let a running query read what its source holds and time out all of its state, then stop it."""
+    ends = time.monotonic() + timeout_seconds
+    try:
+        while time.monotonic() < ends:
+            if query.awaitTermination(1):
+                await_done(query, 1)
+                return
+            progress = query.lastProgress
+            if progress and not progress["numInputRows"] and not any(s["numRowsTotal"] for s in progress["stateOperators"]):
+                return
+        raise TimeoutError(f"stream {query.name or query.id} still held state after {timeout_seconds} s")
+    finally:
+        query.stop()
+
+
 def replay(
     df: DataFrame,
     checkpoint: str,

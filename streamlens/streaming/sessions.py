@@ -1,90 +1,41 @@
-"""Idle-gap runs (session counts) on a stream, one micro-batch at a time.
+"""Idle-gap runs (session counts) on a stream, kept by Spark's session windows.
 
-Each key's open runs are kept as a state table per batch id. A micro-batch turns
-its rows into one-row runs, merges them with the open runs of the previous batch
-(``operators.runs.merge_gap_runs``) and emits every run that no later row can
-reach: rows arrive at most ``disorder_seconds`` behind the highest time seen, so a
-run is final once its last time plus the gap is at or before that horizon. The
-other runs become the new state; emitted runs leave it. Outputs and state of a
-batch are written to folders of their own and replaced on a re-run, so a batch
-replayed after a failure or restart gives the same result.
+A run is emitted once the watermark has passed its end: the stream's time says that its key has been idle
+for the gap. Its state is dropped then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.operators.runs import merge_gap_runs, with_run_end
-from streamlens.streaming.event_time import FINAL_BATCH, _read
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-class SessionStream:
-    """A ``foreachBatch`` function emitting each key's runs once the key has been idle for the gap.
+def session_runs(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float = 5.0, sums: Sequence[str] = ()) -> DataFrame:
+    """The stream form of ``operators.runs.gap_runs``, for a stream with a watermark on ``ts``.
 
-    ``runs(spark)`` returns ``keys``, ``run_start``, ``run_end`` (last time plus the
-    gap), ``count`` and the 64-bit ``sums``. Call ``finish`` when the input has ended
-    to emit the runs still open.
+    Returns ``keys``, ``run_start`` (first time), ``run_end`` (last time plus the gap), ``count`` and the 64-bit
+    ``sums``. Spark joins rows that lie exactly the gap apart, so its gap is a microsecond shorter.
     """
-
-    def __init__(
-        self,
-        out: str,
-        keys: Sequence[str],
-        ts: str = "ts",
-        gap_seconds: float = 5.0,
-        disorder_seconds: float = 0.0,
-        sums: Sequence[str] = (),
-    ):
-        self.out = out.rstrip("/")
-        self.keys = list(keys)
-        self.ts = ts
-        self.gap_seconds = gap_seconds
-        self.disorder_us = int(round(disorder_seconds * 1_000_000))
-        self.sums = list(sums)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.filter(F.col(self.ts).isNotNull()).select(
-            *self.keys, F.col(self.ts).alias("run_start"), F.col(self.ts).alias("run_last"),
-            F.lit(1).cast("long").alias("count"), *[F.col(c).cast("long").alias(c) for c in self.sums],
-        )
-        prior = _read(spark, f"{self.out}/state/open/_batch={batch_id - 1}")
-        prior_max = _read(spark, f"{self.out}/state/max/_batch={batch_id - 1}")
-        prior_max = None if prior_max is None else prior_max.first()[0]
-        # The batch rows are read several times below; keep them for the batch.
-        runs = (rows if prior is None else rows.unionByName(prior.select(*rows.columns))).persist()
-        merged = with_run_end(
-            merge_gap_runs(runs, self.keys, "run_start", "run_last", self.gap_seconds, self.sums), self.gap_seconds
-        ).persist()
-        try:
-            batch_max = runs.agg(F.max("run_last")).first()[0]
-            new_max = max((t for t in (prior_max, batch_max) if t is not None), default=None)
-            if new_max is None:
-                final = F.lit(False)
-            else:
-                horizon = F.lit(new_max).cast("timestamp") - F.expr(f"INTERVAL {self.disorder_us} MICROSECONDS")
-                final = F.col("run_end") <= horizon
-            merged.filter(final).write.mode("overwrite").parquet(f"{self.out}/runs/_batch={batch_id}")
-            still_open = merged.filter(~final).drop("run_end")
-            still_open.write.mode("overwrite").parquet(f"{self.out}/state/open/_batch={batch_id}")
-            spark.createDataFrame([(new_max,)], "max_ts timestamp").write.mode("overwrite").parquet(
-                f"{self.out}/state/max/_batch={batch_id}"
-            )
-        finally:
-            merged.unpersist()
-            runs.unpersist()
-
-    def finish(self, spark: SparkSession) -> None:
-        """Emit the runs still open: the input has ended."""
-        states = _read(spark, f"{self.out}/state/open")
-        if states is None:
-            return
-        last_batch = states.agg(F.max("_batch")).first()[0]
-        still_open = with_run_end(states.filter(F.col("_batch") == last_batch).drop("_batch"), self.gap_seconds)
-        still_open.write.mode("overwrite").parquet(f"{self.out}/runs/_batch={FINAL_BATCH}")
-
-    def runs(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out}/runs").select(*self.keys, "run_start", "run_end", "count", *self.sums)
+    gap_us = int(round(gap_seconds * 1_000_000))
+    run = F.session_window(ts, f"{gap_us - 1} microseconds").alias("_run")
+    counted = df.groupBy(run, *keys).agg(
+        F.count(F.lit(1)).alias("count"), *[F.sum(F.col(c).cast("long")).alias(c) for c in sums]
+    )
+    end = F.col("_run.end") + F.expr("INTERVAL 1 MICROSECOND")
+    return counted.select(*keys, F.col("_run.start").alias("run_start"), end.alias("run_end"), "count", *sums)
+
+
+@contextmanager
+def merged_before_shuffle(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside merge a key's runs in every task first, so a hot key sends runs instead of rows."""
+    before = spark.conf.get(MERGE_BEFORE_SHUFFLE)
+    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(MERGE_BEFORE_SHUFFLE, before)

@@ -1,17 +1,20 @@
-"""The micro-batch engines give the table results whatever the batch boundaries."""
+"""Streams give the table results whatever the batch boundaries."""
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.operators import event_time, runs
+from streamlens.operators import event_time, runs, windows
+from streamlens.plans import number_jobs
 from streamlens.sources.tables import read_parquet_stream
-from streamlens.streaming import runner
+from streamlens.streaming import runner, stateful
+from streamlens.streaming.closing import replay_to_end
 from streamlens.streaming.event_time import LatenessStream
-from streamlens.streaming.sessions import SessionStream
+from streamlens.streaming.sessions import merged_before_shuffle, session_runs
 
 UTC = dt.timezone.utc
 
@@ -49,16 +52,77 @@ def test_lateness_engine_equals_table(spark, tmp_path, bounds):
         expected_counts, "key", "window_start", "on_time", "allowed_late")
 
 
-@pytest.mark.parametrize("bounds", [[0, 100], [0, 4, 9, 100]])
-def test_session_engine_equals_table(spark, tmp_path, bounds):
-    # Bills of two users; seq 6 and 8 arrive late and bridge or extend runs.
-    data = [(1, "u", 0, 5), (2, "u", 4000, None), (3, "v", 4000, 1), (4, "u", 20000, 2), (5, "u", 30000, 3),
-            (6, "u", 12000, 4), (7, "v", 60000, 7), (8, "u", 16000, 1), (9, "u", 90000, 2), (10, "v", 62000, None)]
-    df = spark.createDataFrame([(s, u, ts(t), a) for s, u, t, a in data], "seq long, user string, ts timestamp, total long")
+# Bills of two users; seq 6 and 8 arrive late and bridge or extend runs, seq 11 and 12 lie exactly the gap apart.
+BILLS = [(1, "u", 0, 5), (2, "u", 4000, None), (3, "v", 4000, 1), (4, "u", 20000, 2), (5, "u", 30000, 3),
+         (6, "u", 12000, 4), (7, "v", 60000, 7), (8, "u", 16000, 1), (9, "u", 90000, 2), (10, "v", 62000, None),
+         (11, "w", 91000, 1), (12, "w", 96000, 1), (13, "w", 100999, 1), (14, "w", None, 1)]
+
+
+@pytest.mark.parametrize("bounds", [[0, 100], [0, 4, 9, 100], [0, 2, 6, 8, 12, 13, 100]])
+def test_session_stream_equals_table(spark, tmp_path, bounds):
+    data = [(s, u, None if t is None else ts(t), a) for s, u, t, a in BILLS]
+    df = spark.createDataFrame(data, "seq long, user string, ts timestamp, total long")
     write_parts(df, str(tmp_path / "src"), bounds)
-    engine = SessionStream(str(tmp_path / "out"), ["user"], "ts", 5.0, disorder_seconds=20.0, sums=["total"])
-    runner.replay(read_parquet_stream(spark, str(tmp_path / "src"), 1), str(tmp_path / "ck"), foreach_batch=engine)
-    engine.finish(spark)
+    stream = read_parquet_stream(spark, str(tmp_path / "src"), 1)
+    with merged_before_shuffle(spark):
+        got = replay_to_end(stream, lambda r: session_runs(r, ["user"], "ts", 5.0, ["total"]), "ts", "80 seconds", str(tmp_path / "out"))
     cols = ["user", "run_start", "run_end", "count", "total"]
     expected = runs.gap_runs(df, ["user"], "ts", 5.0, ["total"])
-    assert rows(engine.runs(spark), *cols) == rows(expected, *cols)
+    assert rows(got, *cols) == rows(expected, *cols)
+
+
+# Times start after the epoch, where a stream's watermark stands at first.
+LINES = [(i, ts(100_000 + i * 900), v) for i, v in enumerate("a b c d e f g h".split() + ["", " ", None, "a", "a", "🙂", "b", "é", "x", "x", "y"])]
+
+
+@pytest.mark.parametrize("bounds", [[0, 100], [0, 2, 100], [0, 5, 7, 12, 13, 100]])
+def test_window_streams_equal_tables(spark, tmp_path, bounds):
+    df = spark.createDataFrame(LINES, "seq long, ts timestamp, value string")
+    write_parts(df, str(tmp_path / "src"), bounds)
+    read = lambda: read_parquet_stream(spark, str(tmp_path / "src"), 1)
+    for n, form in enumerate((
+        lambda r: windows.window_distinct(r, "value", "ts", "4 seconds", "1 second"),
+        lambda r: windows.window_ranking(r, "value", "ts", "4 seconds"),
+    )):
+        got = replay_to_end(read(), form, "ts", "1 second", str(tmp_path / f"out{n}"))
+        assert rows(got, *got.columns) == rows(form(df), *got.columns)
+
+    emitted = stateful.count_triggered_concat_stream(read().withWatermark("ts", "1 second"))
+    runner.replay(emitted, str(tmp_path / "ck"), path=str(tmp_path / "concat"))
+    got = spark.read.parquet(str(tmp_path / "concat"))
+    assert rows(got, *got.columns) == rows(windows.count_triggered_concat(df, "value", "ts", "seq"), *got.columns)
+    assert [r.text for r in got.where("n <= 6").orderBy("window_start", "n").limit(2).collect()] == ["abc", "abcdef"]
+
+
+@pytest.mark.parametrize("bounds", [[0, 100], [0, 2, 5, 100], list(range(0, 13))])
+def test_expiring_pairs_on_a_stream_equal_the_table(spark, tmp_path, bounds):
+    data = [(1, 1, 0, 3), (2, 1, 1000, 5), (3, 1, 1999, 9), (4, 2, 2000, -3), (5, 1, 2500, 4), (6, 2, 2999, -4), (7, 1, 9000, 1),
+            (8, 2, 30000, 8), (9, 1, 30100, 7), (10, 1, 30200, 8), (10, 1, 30200, 8), (11, 2, 30999, None), (11, 2, 30999, 2)]
+    df = spark.createDataFrame([(s, k, ts(10_000 + t), v) for s, k, t, v in data], "seq long, key long, ts timestamp, value long")
+    write_parts(df, str(tmp_path / "src"), bounds)
+    got = number_jobs.run_expiring_pair_averages(read_parquet_stream(spark, str(tmp_path / "src"), 1), str(tmp_path / "out"))
+    expected = runs.expiring_pair_average(df, ["key"], "value", "seq", "ts", 1.0)
+    assert rows(got, *got.columns) == rows(expected, *got.columns)
+
+
+def test_live_counts_come_after_the_idle_gap(spark, tmp_path):
+    """Words arrive three times; "late" comes again after its gap and is counted anew."""
+    source = str(tmp_path / "src")
+    add = lambda words: spark.createDataFrame([(w,) for w in words], "word string").coalesce(1).write.mode("append").parquet(source)
+    add(["often", "late", "once", "often"])
+    counts = stateful.count_until_idle_stream(read_parquet_stream(spark, source), "word", gap_seconds=10.0)
+    query = runner.writer(counts, str(tmp_path / "ck"), interval="500 milliseconds").start(str(tmp_path / "out"))
+    emitted = lambda: rows(spark.read.schema(counts.schema).parquet(str(tmp_path / "out")), "word", "count")
+    try:
+        while not query.lastProgress or not query.lastProgress["stateOperators"]:
+            assert not query.awaitTermination(0.2)
+        assert emitted() == []
+        started = time.monotonic()
+        add(["often"])
+        while len(emitted()) < 2:
+            assert not query.awaitTermination(0.2) and time.monotonic() < started + 60
+        assert emitted() == [("late", 1), ("once", 1)]
+        add(["late"])
+    finally:
+        runner.drain(query, 60)
+    assert emitted() == [("late", 1), ("late", 1), ("often", 3), ("once", 1)]
