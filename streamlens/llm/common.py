@@ -7,19 +7,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.session import run_dir
 
 
-def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the id (as ``doc_id``) and the text (as ``text``; null becomes empty).
+def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """Only the id (as ``doc_id``), the text (as ``text``; null becomes empty) and what ``more`` names.
 
     Any other column of ``docs`` is left behind, so its name can't clash with a result's.
     """
     return docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
+        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *more
     )
 
 

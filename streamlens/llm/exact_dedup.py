@@ -67,19 +67,21 @@ def _hit_twice(hashes: DataFrame, bits: int) -> np.ndarray:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_filter_bytes: int = 1 << 25
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_filter_bytes: int = 1 << 25, row_no: str | None = None
 ) -> DataFrame:
     """Group equal texts; the row with the largest id of each group stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (id of the row that stays),
-    ``group_size``, ``kept``, ``text_sha256``, and ``row_no``, a number of the input row.
+    ``group_size``, ``kept``, ``text_sha256``, and ``row_no``, a number of the input row: the column that
+    the argument ``row_no`` names, or a new one.
     A null text counts as empty, a null id as the smallest. Of rows that repeat id and text
     one stays. An empty table gives an empty result.
 
     The filter has 16 bits a row up to ``max_filter_bytes``, which bounds what is broadcast;
     a fuller filter lets more rows into the shuffle and changes no result.
     """
-    texts = id_and_text(docs, id_col, text_col)
+    number = F.monotonically_increasing_id() if row_no is None else F.col(row_no)
+    texts = id_and_text(docs, id_col, text_col, number.alias("row_no"))
     total = docs.count()
     bits = 1 << max(10, min((max_filter_bytes * 8).bit_length() - 1, (16 * total).bit_length()))
     twice = docs.sparkSession.sparkContext.broadcast(_hit_twice(texts.select(F.xxhash64("text").alias("h")), bits))
@@ -94,7 +96,7 @@ def exact_duplicates(
     rows = written(
         texts.select(
             "doc_id",
-            F.monotonically_increasing_id().alias("row_no"),
+            "row_no",
             F.sha2("text", 256).alias("text_sha256"),
             maybe_repeated(F.xxhash64("text")).alias("maybe"),
         ),
@@ -124,7 +126,12 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; ids are taken as unique."""
-    verdicts = exact_duplicates(docs, id_col, text_col)
-    dropped = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("__dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_col).cast("long").eqNullSafe(F.col("__dropped_id")), "left_anti")
+    """The rows of ``docs`` that stay, with all their columns: one of each group of equal texts.
+
+    It is the row with the largest id; a null text counts as empty, a null id as the smallest. Of rows that repeat
+    id and text one stays, and rows that share only an id are judged each by its own text.
+    """
+    numbered = written(docs.withColumn("__row_no", F.monotonically_increasing_id()), "numbered")
+    verdicts = exact_duplicates(numbered, id_col, text_col, row_no="__row_no")
+    dropped = verdicts.where(~F.col("kept")).select(F.col("row_no").alias("__row_no"))
+    return numbered.join(dropped, "__row_no", "left_anti").drop("__row_no")

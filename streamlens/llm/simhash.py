@@ -199,7 +199,11 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component, with all their columns."""
+    """The rows of ``docs`` with the smallest id of their component, with all their columns.
+
+    A null text counts as empty. Rows with a null id all stay, and so do all rows that repeat the smallest id; drop
+    exact duplicates first. An empty table gives an empty result.
+    """
     found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
     dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped_id")).distinct()
     return docs.join(dropped, F.col(id_col).cast("long") == F.col("__dropped_id"), "left_anti")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.common import id_and_text
 
-#: Most texts the classifier is fitted on: confirmed toxic ones, and unlabelled ones.
+#: Most confirmed toxic texts that are learned from, and about how many unlabelled ones the gradient steps read.
 MAX_TOXIC = 4_000
-MAX_UNLABELLED = 12_000
+UNLABELLED = 12_000
 
 FEATURES = 1 << 20
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -55,20 +55,20 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(total, -40, 40))))
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 200) -> Classifier:
+def telling_features(in_toxic: np.ndarray, n_toxic: int, in_all: np.ndarray, n_all: int) -> np.ndarray:
+    """The features that are clearly more frequent in toxic texts than in all, given how many texts have each."""
+    expected = in_all * (n_toxic / max(1, n_all))
+    return np.flatnonzero(
+        (in_toxic >= min(3, max(1, n_toxic))) & (in_toxic - expected > 3 * np.sqrt(expected + 1)) & (in_toxic > 2 * expected)
+    )
+
+
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], used: np.ndarray, prior: float, steps: int = 200) -> Classifier:
     """Fit on the feature ids of each text; ``prior`` is the toxic share of unlabelled texts.
 
-    Only features that are clearly more frequent in toxic texts than elsewhere get a weight. Without
-    any, every text scores below one half.
+    Only the features in ``used`` get a weight. Without any, every text scores below one half.
     """
-    if not toxic or not unlabelled:
-        return Classifier()
-    in_toxic, in_all = (_counts(texts) for texts in (toxic, unlabelled))
-    expected = in_all * (len(toxic) / len(unlabelled))
-    used = np.flatnonzero(
-        (in_toxic >= min(3, len(toxic))) & (in_toxic - expected > 3 * np.sqrt(expected + 1)) & (in_toxic > 2 * expected)
-    )
-    if not len(used):
+    if not toxic or not unlabelled or not len(used):
         return Classifier()
     column = np.full(FEATURES, -1, np.int32)
     column[used] = np.arange(len(used))
@@ -95,14 +95,6 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _counts(texts: list[np.ndarray]) -> np.ndarray:
-    """In how many texts each feature occurs."""
-    total = np.zeros(FEATURES)
-    for at in range(0, len(texts), 500):
-        total += np.bincount(np.concatenate(texts[at : at + 500]), minlength=FEATURES)
-    return total
-
-
 class _Examples:
     """The used features of a list of texts as a sparse 0-1 matrix."""
 
@@ -131,19 +123,50 @@ def _cutoff(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
     return float((best[0] + best[-1]) / 2)
 
 
-def _feature_lists(texts: DataFrame) -> list[np.ndarray]:
-    """The distinct feature ids of each text of a bounded table."""
+def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The distinct feature ids of each text, sorted, batch by batch."""
+    known: dict[str, set[int]] = {}
+    for batch in batches:
+        found = []
+        for text in batch.column(0):
+            ids: set[int] = set()
+            for word in text_words(text.as_py()):
+                if word not in known:
+                    known[word] = word_features(word)
+                ids |= known[word]
+            found.append(np.sort(np.fromiter(ids, "<i4", len(ids))))
+            if len(known) > 200_000:
+                known.clear()
+        yield found
 
-    def features(text: str) -> bytes:
-        found = set().union(*map(word_features, text_words(text)))
-        return np.fromiter(found, "<i4", len(found)).tobytes()
+
+def _feature_lists(texts: DataFrame) -> list[np.ndarray]:
+    """The feature ids of each text of a bounded table, in an order that doesn't depend on its partitions."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [features(t.as_py()) for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["features"])
+        for found in _features(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in found], pa.binary())], ["features"])
+
+    packed = sorted(bytes(r.features) for r in texts.mapInArrow(run, "features binary").toLocalIterator())
+    return [np.frombuffer(p, "<i4") for p in packed]
+
+
+def _count_features(texts: DataFrame) -> np.ndarray:
+    """In how many of all texts each feature occurs."""
 
-    return [np.frombuffer(r.features, "<i4") for r in texts.mapInArrow(run, "features binary").toLocalIterator()]
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(FEATURES, np.int64)
+        for found in _features(batches):
+            for at in range(0, len(found), 500):
+                counts += np.bincount(np.concatenate(found[at : at + 500]), minlength=FEATURES)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["feature", "n"])
+
+    # At most one row per feature reaches the driver, whatever the number of texts.
+    counted = texts.mapInArrow(run, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(FEATURES)
+    total[counted["feature"].to_numpy()] = counted["n"].to_numpy()
+    return total
 
 
 def train(
@@ -151,22 +174,31 @@ def train(
     toxic_ids: DataFrame,
     prior: float,
     max_toxic: int = MAX_TOXIC,
-    max_unlabelled: int = MAX_UNLABELLED,
+    unlabelled: int = UNLABELLED,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Classifier:
     """Fit a classifier on ``docs``, of which the ids in ``toxic_ids`` (one column) are confirmed toxic.
 
-    At most ``max_toxic`` and ``max_unlabelled`` texts are read, picked by a hash of their id, so the
-    same tables give the same model. All of ``docs`` counts as unlabelled.
+    All of ``docs`` counts as unlabelled, and the features are chosen by their counts over all of it. At most
+    ``max_toxic`` confirmed ids are used. The gradient steps read the texts whose id has a hash below a threshold,
+    about ``unlabelled`` of them. The same tables give the same model, however they are partitioned.
+
+    A null text counts as empty; a null id is never confirmed nor read by the gradient steps. Repeated rows count
+    each time. Without documents or confirmed ids every text scores below one half.
     """
     texts = id_and_text(docs, id_col, text_col)
     order = F.xxhash64("doc_id")
     chosen = toxic_ids.toDF("doc_id").distinct().orderBy(order, "doc_id").limit(max_toxic)
-    toxic = texts.join(F.broadcast(chosen), "doc_id").select("text").limit(max_toxic)
-    share = max_unlabelled / max(1, texts.count())
-    picked = texts.where((order.bitwiseAND((1 << 30) - 1) < int(share * (1 << 30))) | F.lit(share >= 1))
-    return fit(_feature_lists(toxic), _feature_lists(picked.select("text").limit(max_unlabelled)), prior)
+    toxic = _feature_lists(texts.join(F.broadcast(chosen), "doc_id").select("text"))
+    if not toxic:
+        return Classifier()
+    total = texts.count()
+    in_toxic = np.bincount(np.concatenate(toxic), minlength=FEATURES)
+    used = telling_features(in_toxic, len(toxic), _count_features(texts.select("text")), total)
+    below = int(min(1.0, unlabelled / max(1, total)) * (1 << 30))
+    picked = texts.where(F.col("doc_id").isNotNull() & (order.bitwiseAND((1 << 30) - 1) < below))
+    return fit(toxic, _feature_lists(picked.select("text")), used, prior)
 
 
 def toxicity(text: Column, model: Classifier, docs: DataFrame) -> Column:
