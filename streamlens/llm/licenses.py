@@ -8,7 +8,9 @@ bounded-error matching then verifies the edits there and reports the span.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -58,36 +60,47 @@ def _places(words: bytes, needle: bytes) -> Iterator[int]:
         at = words.find(needle, at + 1)
 
 
+@lru_cache(1 << 16)
+def _closest(notice: str, window: bytes) -> tuple[int, int, int] | None:
+    """(edits, start, end) of the best inexact place of a notice in a short stretch of words."""
+    found = _PLANS[notice][1].search(window)
+    return (sum(found.fuzzy_counts), *found.span()) if found else None
+
+
 def _notice_spans(words: bytes, notice: str, edits: int) -> list[tuple[int, int, int]]:
-    """(start, end, edits) of each place of a notice in words joined and edged by single spaces."""
-    exact = [(at + 1, at + 1 + len(notice), 0) for at in _places(words, f" {notice} ".encode())]
+    """(start, end, edits) of each place of a notice in words joined and edged by single spaces.
+
+    Places of one notice don't overlap, unless they are exact: those with fewer edits come first, then the leftmost.
+    """
+    exact = [at + 1 for at in _places(words, f" {notice} ".encode())]
+    spans = [(at, at + len(notice), 0) for at in exact]
     if not edits:
-        return exact
-    parts, pattern = _PLANS[notice]
-    windows: list[list[int]] = []
-    for begin in sorted(at - offset for offset, part in parts for at in _places(words, part)):
-        start, end = max(0, begin - edits - 1), begin + len(notice) + edits + 1
-        if windows and start <= windows[-1][1]:
-            windows[-1][1] = end
-        else:
-            windows.append([start, end])
-    fuzzy = [
-        (m.start(), m.end(), sum(m.fuzzy_counts))
-        for start, end in windows
-        for m in pattern.finditer(words, start, end)
-    ]
-    taken = [(a, b) for a, b, _ in exact]
-    return exact + [f for f in fuzzy if f[2] and all(f[1] <= a or f[0] >= b for a, b in taken)]
+        return spans
+    taken = bytearray(len(words))
+    for start, end, _ in spans:
+        taken[start:end] = b"\1" * (end - start)
+    near = set()
+    for begin in {at - offset for offset, part in _PLANS[notice][0] for at in _places(words, part)}.difference(exact):
+        first = max(0, begin - edits - 1)
+        if found := _closest(notice, words[first : begin + len(notice) + edits + 1]):
+            near.add((found[0], first + found[1], first + found[2]))
+    for n, start, end in sorted(near):
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            spans.append((start, end, n))
+    return spans
 
 
 def find_notices(text: str) -> tuple[int, list[tuple[str, str, int, int, int]]]:
     """The number of words, and (label, notice, first word, words, edits) of each notice found."""
     split = text.encode().translate(_WORD_BYTES).split()
     words = b" " + b" ".join(split) + b" "
-    found = []
-    for label, notice, edits in NOTICES:
-        for start, end, n in _notice_spans(words, notice, edits):
-            found.append((label, notice, words.count(b" ", 0, start) - 1, words.count(b" ", start, end) + 1, n))
+    spans = [(label, notice, *span) for label, notice, edits in NOTICES for span in _notice_spans(words, notice, edits)]
+    if not spans:
+        return len(split), []
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+    first, last = (np.searchsorted(spaces, [s[i] for s in spans]).tolist() for i in (2, 3))
+    found = [(label, notice, a - 1, b - a + 1, n) for (label, notice, _, _, n), a, b in zip(spans, first, last)]
     return len(split), sorted(found, key=lambda f: (f[2], f[0], f[1]))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -174,3 +175,55 @@ def test_word_ids_of_latin_and_control_signs_equal_the_library():
     for texts in (["\x01a \x7fB\x1c", "IT'S 12,5\r\n\ttwo  "], ["", latin, " ".join(latin), "ΣΑΣ é İ　K 日本"]):
         found = [ids.tolist() for ids in tokenizer.ids(pa.array(texts))]
         assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def _edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]
+
+
+def _plain_notices(text: str) -> set[tuple[str, int, int]]:
+    """(notice, first word, edits) by trying every run of words; of overlapping runs the closest counts."""
+    words = text.split()
+    found = set()
+    for _, notice, edits in licenses.NOTICES:
+        size = len(notice.split())
+        runs = []
+        for i in range(len(words)):
+            for j in range(max(i + 1, i + size - 2), min(len(words), i + size + 2) + 1):
+                run = " ".join(words[i:j])
+                if abs(len(run) - len(notice)) <= edits and (n := _edit_distance(run, notice)) <= edits:
+                    runs.append((n, i, j))
+        taken: set[int] = set()
+        for n, i, j in sorted(runs):
+            if taken.isdisjoint(range(i, j)):
+                taken.update(range(i, j))
+                found.add((notice, i, n))
+    return found
+
+
+def test_inexact_notices_equal_an_edit_distance_search():
+    pick = np.random.default_rng(12)
+    words = ["license", "the", "gnu", "public", "apache", "cc", "by", "mit", "ab", "general"]
+    for _ in range(150):
+        parts = []
+        for _ in range(6):
+            notice = list(licenses.NOTICES[pick.integers(8)][1])
+            for _ in range(pick.integers(4)):
+                at = int(pick.integers(len(notice)))
+                notice[at : at + int(pick.integers(2))] = pick.choice(list("abxyz"))
+            parts += ["".join(notice), *pick.choice(words, pick.integers(3))]
+        text = " ".join(parts)
+        _, found = licenses.find_notices(text)
+        assert {(notice, first, n) for _, notice, first, _, n in found} == _plain_notices(text), text
+
+
+def test_long_repetitive_texts_take_linear_time():
+    for line in ("cc by ", "gnu genral publc license and gnu general public license ", "license "):
+        started = time.process_time()
+        licenses.find_notices(line * (2_000_000 // len(line)))
+        assert time.process_time() - started < 20
