@@ -116,6 +116,17 @@ def with_lateness_class(
     return marked.withColumn(out, cls)
 
 
+def delay_needed(
+    df: DataFrame, ts: str, seq: str, size: str = "5 seconds", lateness: str = "5 seconds", out: str = "delay_s"
+) -> DataFrame:
+    """Add the smallest watermark delay, in whole seconds from 0, at which a row isn't too late for its window."""
+    met = with_watermark_column(df, ts, seq, "0 seconds", out="_top").withColumn("_end", tumbling(ts, size)["end"])
+    bound = F.col("_end") - _interval("1 millisecond") + _interval(lateness)
+    over = F.unix_micros("_top") - F.unix_micros(bound)
+    needed = F.when(over >= 0, F.floor(over / 1_000_000) + 1).otherwise(0)
+    return met.withColumn(out, needed.cast("long")).drop("_top", "_end")
+
+
 def split_late(classified: DataFrame, cls: str = "class") -> tuple[DataFrame, DataFrame]:
     """The main rows (on time or allowed late) and the too-late side output."""
     return classified.filter(F.col(cls) != TOO_LATE), classified.filter(F.col(cls) == TOO_LATE)

@@ -127,11 +127,16 @@ def reports_from_counts(counts: DataFrame, col: str) -> DataFrame:
 def event_rate(
     df: DataFrame, name: str, ts: str, span: str = "60 seconds", step: str = "5 seconds", span_seconds: float = 60.0
 ) -> DataFrame:
-    """Events per second per name over sliding windows of ``span`` advancing by ``step``."""
+    """Events per second per name over sliding windows of ``span`` advancing by ``step``.
+
+    Rows are counted once per pane of one ``step``; only the panes' counts are copied into the
+    windows they belong to. ``span`` must be a multiple of ``step``.
+    """
+    rows = df.filter(F.col(ts).isNotNull() & F.col(name).isNotNull())
+    panes = rows.groupBy(F.col(name), F.window(ts, step).alias("pane")).count()
     return (
-        df.filter(F.col(ts).isNotNull() & F.col(name).isNotNull())
-        .groupBy(F.col(name), sliding(ts, span, step).alias("window"))
-        .agg((F.count(F.lit(1)) / F.lit(span_seconds)).alias("rate"))
+        panes.groupBy(F.col(name), sliding(F.window_time("pane"), span, step).alias("window"))
+        .agg((F.sum("count") / F.lit(span_seconds)).alias("rate"))
         .select(name, *_bounds(), "rate")
     )
 

@@ -5,7 +5,7 @@ Watermark delay, window size and allowed lateness are 5 seconds each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions import time_label
@@ -41,6 +41,15 @@ def event_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.select("seq", "key", "ts", "watermark")
 
 
+def watermark_delay_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each watermark delay that some event needs: how many need exactly it, and how many it would lose."""
+    needed = event_time.delay_needed(usable_events(spark, tables_dir), "ts", "seq", SIZE, LATENESS)
+    counts = needed.groupBy("delay_s").agg(F.count(F.lit(1)).alias("needed_by"))
+    # One row per delay in whole seconds, far fewer than events.
+    longer = Window.orderBy(F.desc("delay_s")).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("lost", F.coalesce(F.sum("needed_by").over(longer), F.lit(0)))
+
+
 def event_lateness_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable event with its window, watermark and lateness class."""
     return classified_events(spark, tables_dir).select(
@@ -223,3 +232,12 @@ SELECT seq, CASE WHEN key IS NULL AND ts IS NULL THEN 'null_key_ts' WHEN key IS
                  WHEN ts IS NULL THEN 'null_ts' END AS reason
 FROM timed_events
 """
+
+WATERMARK_DELAY_CURVE_SQL = """
+WITH w AS (SELECT epoch_us(max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+                  - ((epoch_us(ts) // 5000000) * 5000000 + 5000000 - 1000 + 5000000) AS over
+           FROM timed_events WHERE key IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT CASE WHEN over >= 0 THEN over // 1000000 + 1 ELSE 0 END AS delay_s FROM w)
+SELECT a.delay_s, count(*) AS needed_by, (SELECT count(*) FROM n b WHERE b.delay_s > a.delay_s) AS lost
+FROM n a GROUP BY a.delay_s
+"""

@@ -33,6 +33,13 @@ def run_pair_averages(numbers: DataFrame, out: str) -> DataFrame:
     return engine.pairs(numbers.sparkSession)
 
 
+def keyed_pair_waiting_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with a value that still waits for its partner, read from what the stopped pair-average stream saved."""
+    out = run_dir(spark, "keyed_pair_waiting_state")
+    run_pair_averages(read_table_stream(spark, tables_dir, "keyed_numbers"), out)
+    return PairAverageStream(out).waiting(spark)
+
+
 def keyed_pair_average_expiring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair means where a waiting value lapses one second after it was stored."""
     return runs.expiring_pair_average(read_table(spark, tables_dir, "keyed_numbers"), ["key"], "value", "seq", "ts", 1.0)
@@ -79,6 +86,10 @@ SELECT key, CAST((rn + 1) // 2 AS BIGINT) AS pair_no,
 FROM r GROUP BY key, (rn + 1) // 2 HAVING count(*) = 2
 """
 
+KEYED_PAIR_WAITING_STATE_SQL = """
+SELECT key, arg_max(value, seq) AS value FROM keyed_numbers WHERE value IS NOT NULL GROUP BY key HAVING count(*) % 2 = 1
+"""
+
 KEYED_PAIR_AVERAGE_EXPIRING_SQL = """
 WITH r AS (SELECT key, value, ts, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
            FROM keyed_numbers WHERE value IS NOT NULL AND ts IS NOT NULL),

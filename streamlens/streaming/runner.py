@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Checkpoint (trigger) interval of the continuous jobs.
@@ -90,3 +90,13 @@ def replay(
             w = w.partitionBy(*partition_by)
         query = w.start(path)
     await_done(query, timeout_seconds)
+
+
+def saved_state(spark: SparkSession, checkpoint: str, operator: int = 0) -> DataFrame:
+    """The keys and values that a stopped query's stateful operator saved with its last micro-batch.
+
+    Read from the checkpoint, without running the query: one row per key in state, with the columns of the key
+    and of its value. Operators are numbered from the end of the query on.
+    """
+    rows = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+    return rows.select("key.*", "value.*")

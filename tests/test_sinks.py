@@ -7,6 +7,7 @@ import os
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamlens.sinks import jdbc, text_buckets
@@ -30,13 +31,23 @@ def test_stamped_lines_land_in_their_minute(spark, tmp_path):
     assert back == [("19700101_0000", "input time is 59999, input is a"), ("19700101_0001", "input time is 60000, input is b")]
 
 
-def test_part_files_are_bounded(spark, tmp_path):
-    df = spark.createDataFrame([(ts(i), str(i)) for i in range(6)], "ts timestamp, value string").coalesce(1)
-    lines = text_buckets.stamped_bucket_lines(df)
-    # Lines of about 100 bytes and a 200-byte target give two lines per file.
-    text_buckets.write_bucketed_text(lines, str(tmp_path / "out"), target_bytes=200, line_bytes=100)
-    files = [f for f in os.listdir(tmp_path / "out" / "bucket=19700101_0000") if f.endswith(".txt")]
-    assert len(files) == 3
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_part_files_close_once_they_reach_their_size(spark, tmp_path, as_stream):
+    """Lines of up to 20 KB in two minutes: no file holds a whole line beyond 100 KB, and only the last may be short."""
+    texts = [str(i) + "é" * (i * 37 % 10_000) for i in range(300)]
+    df = spark.createDataFrame([(ts(i % 2 * 60_000), t) for i, t in enumerate(texts)], "ts timestamp, value string").coalesce(1)
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    df.write.parquet(source)
+    if as_stream:
+        lines = text_buckets.stamped_bucket_lines(read_parquet_stream(spark, source))
+        runner.await_done(text_buckets.start_bucketed_text(lines, out, str(tmp_path / "ck"), available_now=True))
+    else:
+        text_buckets.write_bucketed_text(text_buckets.stamped_bucket_lines(spark.read.parquet(source)), out)
+    for minute in (0, 1):
+        sizes = sorted(p.stat().st_size for p in (tmp_path / "out" / f"bucket=19700101_000{minute}").glob("*.txt"))
+        assert len(sizes) > 3 and all(100 * 1024 <= size < 121 * 1024 for size in sizes[1:])
+    back = Counter(r.line.split("input is ")[1] for r in text_buckets.read_bucketed_text(spark, out).collect())
+    assert back == Counter(texts)
 
 
 def test_restarted_stream_writes_each_line_once(spark, tmp_path):
@@ -63,3 +74,19 @@ def test_jdbc_insert_reads_back_every_row_once(spark):
     back = jdbc.read_jdbc(spark, url, "books", props)
     got = Counter(tuple(r) for r in back.select(F.col("id").cast("long"), "title", "authors", F.col("year").cast("int")).collect())
     assert got == Counter(books)
+
+
+def test_failed_insert_leaves_nothing_behind(spark):
+    """The target takes no null year, so the database refuses the whole batch; the book rows are made up for the test."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([(1, 2001), (2, None), (3, 2003)], "id long, year int").repartition(3)
+    jdbc.create_table(spark, df, url, "books", props)
+    connection = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    connection.createStatement().execute('ALTER TABLE books ALTER COLUMN "year" NOT NULL')
+    connection.close()
+    with pytest.raises(Exception, match="NULL"):
+        jdbc.write_jdbc(df, url, "books", props, max_retries=1, retry_wait_seconds=0)
+    assert jdbc.read_jdbc(spark, url, "books", props).count() == 0
+    jdbc.write_jdbc(df.where("year IS NOT NULL"), url, "books", props)
+    assert jdbc.read_jdbc(spark, url, "books", props).count() == 2

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamlens.operators import event_time, runs, windows
-from streamlens.plans import number_jobs
-from streamlens.sources.tables import read_parquet_stream
+from streamlens.plans import bill_jobs, number_jobs
+from streamlens.sources.tables import read_parquet_stream, read_table_stream
 from streamlens.streaming import runner, stateful
 from streamlens.streaming.closing import replay_to_end
 from streamlens.streaming.event_time import LatenessStream
@@ -126,3 +126,25 @@ def test_live_counts_come_after_the_idle_gap(spark, tmp_path):
     finally:
         runner.drain(query, 60)
     assert emitted() == [("late", 1), ("late", 1), ("often", 3), ("once", 1)]
+
+
+def test_saved_sums_are_read_from_a_stopped_stream(spark, tmp_path):
+    """What the checkpoint holds equals the totals of the input so far."""
+    bills = [(i, ts(100_000 + i * 1500), f"u{i % 3}", i) for i in range(40)]
+    df = spark.createDataFrame(bills, "seq long, ts timestamp, user string, amount int")
+    write_parts(df, str(tmp_path / "src"), [0, 15, 40])
+    bill_jobs.run_bill_totals_stream(read_parquet_stream(spark, str(tmp_path / "src"), 1), str(tmp_path / "out"))
+    saved = runner.saved_state(spark, str(tmp_path / "out" / "checkpoint"))
+    got = saved.select(F.col("window.start").alias("window_start"), "user", F.col("sum").alias("total"))
+    expected = bill_jobs.bill_totals(df)
+    assert rows(got, "window_start", "user", "total") == rows(expected, "window_start", "user", "total")
+
+
+def test_single_files_stream_from_any_file_system(spark, tmp_path):
+    """The table is one plain file, and its path has a scheme that only Spark understands."""
+    spark.range(5).coalesce(1).write.parquet(str(tmp_path / "parts"))
+    next((tmp_path / "parts").glob("*.parquet")).rename(tmp_path / "numbers.parquet")
+    (tmp_path / "numbers.parquet.old").write_text("not a table")
+    stream = read_table_stream(spark, tmp_path.as_uri(), "numbers")
+    runner.replay(stream, str(tmp_path / "ck"), path=str(tmp_path / "out"))
+    assert rows(spark.read.parquet(str(tmp_path / "out")), "id") == [(i,) for i in range(5)]
