@@ -3,8 +3,8 @@
 Every paragraph is hashed into three cells, one in each third of a small table, by exclusive or. Two
 versions' tables subtract: shared paragraphs cancel out, and what is left is peeled. A cell that holds a
 single paragraph passes its checksum and gives the paragraph's digest, which is then taken out of its other
-cells, freeing more. Where a table is too small or peeling gets stuck, its paragraphs are sketched again over
-two tables, chosen by the next bit of their digests, so the work grows in step with the text.
+cells, freeing more. Where peeling gets stuck the table was too small: the paragraphs are sketched again over
+two tables, chosen by the next bit of their digests. So the work grows with what changed, not with the text.
 All of it is Spark SQL functions over arrays within a row, so nothing is shuffled.
 """
 
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 #: Cells in each third of a table, a power of two.
 THIRD = 4
-#: Most paragraphs of both versions that one table takes.
-LOAD = 6
 #: How often tables are split: by the digest bits from 28 on, below those that choose cells.
 SPLITS = 30
 
@@ -102,12 +100,15 @@ def fingerprint(digests: Column) -> Column:
     return F.concat_ws("-", F.size(digests), F.array_join(F.transform(_cells(digests), lambda c: F.lpad(F.hex(c), 16, "0")), ""))
 
 
-def differing_paragraphs(old: Column, new: Column) -> Column:
-    """How many paragraphs only one of two versions has, recovered from their subtracted sketches."""
+def compared(old: Column, new: Column) -> Column:
+    """``n``, how many paragraphs only one of two versions has, recovered from their subtracted sketches.
+
+    Also ``tables``, how many tables that took: one if the fingerprints' own were large enough.
+    """
 
     def attempt(part: Column) -> Column:
         subtracted = F.zip_with(_cells(part["old"]), _cells(part["new"]), _xor)
-        return F.when(F.size(part["old"]) + F.size(part["new"]) <= LOAD, _bind(subtracted, _peeled))
+        return _bind(subtracted, _peeled)
 
     def halves(part: Column, split: Column) -> Column:
         def half(value: int) -> Column:
@@ -126,6 +127,7 @@ def differing_paragraphs(old: Column, new: Column) -> Column:
                         F.transform(F.filter(parts, lambda p: p["n"].isNull()), lambda p: halves(p, split))
                     ).alias("parts"),
                     F.aggregate(parts, state["n"], lambda n, p: n + F.coalesce(p["n"], F.lit(0))).alias("n"),
+                    (state["tables"] + F.size(parts)).alias("tables"),
                 ),
             )
         )
@@ -133,13 +135,14 @@ def differing_paragraphs(old: Column, new: Column) -> Column:
     def total(end: Column) -> Column:
         """With the paragraphs of tables that all splits left stuck, compared one by one."""
         exact = lambda p: F.size(F.array_except(p["old"], p["new"])) + F.size(F.array_except(p["new"], p["old"]))
-        return F.aggregate(end["parts"], end["n"], lambda n, p: n + exact(p))
+        return F.struct(F.aggregate(end["parts"], end["n"], lambda n, p: n + exact(p)).alias("n"), end["tables"].alias("tables"))
 
-    start = F.struct(F.array(F.struct(old.alias("old"), new.alias("new"))).alias("parts"), F.lit(0).alias("n"))
+    whole = F.array(F.struct(old.alias("old"), new.alias("new")))
+    start = F.struct(whole.alias("parts"), F.lit(0).alias("n"), F.lit(0).alias("tables"))
     return F.aggregate(F.sequence(F.lit(28), F.lit(27 + SPLITS)), start, step, total)
 
 
 def likeness(old: Column, new: Column) -> Column:
     """From 0 (no shared paragraph) to 1 (the same ones); two texts without paragraphs are alike."""
     both = F.size(old) + F.size(new)
-    return F.when(both == 0, F.lit(1.0)).otherwise(1 - differing_paragraphs(old, new) / both)
+    return F.when(both == 0, F.lit(1.0)).otherwise(1 - compared(old, new)["n"] / both)

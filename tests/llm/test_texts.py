@@ -151,10 +151,20 @@ def test_sketches_recover_the_differing_paragraphs(spark):
     table = spark.createDataFrame(pairs, "old string, new string")
     old, new = (paragraph_sketch.paragraph_digests(F.col(c)) for c in ("old", "new"))
     sketched = table.withColumns({"a": old, "b": new})
-    rows = sketched.select("old", "new", paragraph_sketch.differing_paragraphs(F.col("a"), F.col("b")).alias("n")).collect()
+    rows = sketched.select("old", "new", paragraph_sketch.compared(F.col("a"), F.col("b")).alias("found")).collect()
     for r in rows:
         a, b = (set((t or "").split("\n")) - {""} for t in (r.old, r.new))
-        assert r.n == len(a ^ b)
+        assert r.found.n == len(a ^ b)
+
+
+def test_comparing_sketches_costs_as_much_as_changed(spark):
+    lines = [f"line {i * i}" for i in range(1_000)]
+    edit = lambda n: "\n".join([f"new {i}" for i in range(n)] + lines[n:])
+    table = spark.createDataFrame([(n, "\n".join(lines), edit(n)) for n in (0, 1, 2, 20)], "n int, old string, new string")
+    digests = table.select("n", *[paragraph_sketch.paragraph_digests(F.col(c)).alias(c) for c in ("old", "new")])
+    found = {r.n: r.found for r in digests.select("n", paragraph_sketch.compared(F.col("old"), F.col("new")).alias("found")).collect()}
+    assert {n: f.n for n, f in found.items()} == {n: 2 * n for n in found}
+    assert found[0].tables == found[1].tables == 1 and found[2].tables <= 3 and found[20].tables < 60
 
 
 def test_empty_tables(empty, ranks):
