@@ -1,33 +1,35 @@
 """Near duplicates by SimHash fingerprints and vantage-point trees.
 
 Every text gets a 64-bit fingerprint; two texts are linked if their fingerprints differ in at most
-``max_bits`` bits. Fingerprints within that distance agree in one of ``max_bits + 1`` bit slices, so
-each slice value is a shard that can be searched alone. Inside a shard a vantage-point tree splits
-the fingerprints by their Hamming distance to a vantage point: by the triangle inequality only those
-near the boundary can have partners on the other side, and these are searched on both. Shards that
-hold too many fingerprints are split the same way across tasks.
+``max_bits`` bits. Cut into ``max_bits + r`` slices, such fingerprints agree in ``r`` of them, so the
+values of every ``r`` slices make a shard that can be searched alone. The more fingerprints there are, the
+more slices have to agree, which keeps shards small without losing a link.
+
+Inside a shard a vantage-point tree splits the fingerprints by their Hamming distance to a vantage point.
+By the triangle inequality a fingerprint can have partners on the other side only if it lies within
+``max_bits`` of the boundary, so the search leaves out the branches beyond that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, repeat
+from itertools import accumulate, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.common import id_and_text, join_groups, sorted_runs, written
 from streamlens.llm.graph import connected_components
 
 SEED = 42
-#: Fingerprints of a shard above which it is split across tasks, and those compared directly.
-SHARD_LIMIT = 200_000
-LEAF = 2_048
-#: Fingerprints per large shard from which its vantage points are taken.
-SAMPLE = 2_000
+#: Fingerprints that a shard holds on average at most; one with many times more is dealt again by further slices.
+SHARD_SIZE = 1_000
+CROWDED = 20
+#: Fingerprints in a leaf of a tree.
+LEAF = 64
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -69,112 +71,93 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a ^ b).astype(np.int8)
 
 
-def _split(prints: np.ndarray, max_bits: int) -> tuple[np.uint64, int] | None:
-    """The vantage point and radius that divide fingerprints best, or None if none divides them."""
-    best, chosen = 0.8 * len(prints) ** 2, None  # pairs to compare; a split that saves less isn't worth its overlap
-    for vantage in prints[:: max(1, len(prints) // 8)][:8]:
-        away = _distance(prints, vantage)
-        for radius in np.unique(np.quantile(away, [0.3, 0.5, 0.7]).astype(int)):
-            inner, outer = np.count_nonzero(away <= radius), np.count_nonzero(away > radius - max_bits)
-            if inner**2 + outer**2 < best:
-                best, chosen = inner**2 + outer**2, (vantage, int(radius))
-    return chosen
-
-
-def _link(prints: np.ndarray, members: np.ndarray, roots: np.ndarray, max_bits: int) -> None:
-    """Join in ``roots`` all members that are within ``max_bits`` of each other."""
-    cut = _split(prints[members], max_bits) if len(members) > LEAF else None
-    if cut:
-        away = _distance(prints[members], cut[0])
-        _link(prints, members[away <= cut[1]], roots, max_bits)
-        _link(prints, members[away > cut[1] - max_bits], roots, max_bits)
-        return
-    own = prints[members]
-    rows = max(1, (1 << 22) // max(1, len(own)))
-    for at in range(0, len(own), rows):
-        i, j = np.nonzero(_distance(own[at : at + rows, None], own[None, at:]) <= max_bits)
-        i, j = members[i[i != j] + at], members[j[i != j] + at]
-        while len(i):
-            a, b = roots[i], roots[j]
-            apart = a != b
-            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
-            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-            while (roots != roots[roots]).any():
-                roots[:] = roots[roots]
-
-
-def _vantage_tree(sample: np.ndarray, leaves: int, max_bits: int) -> tuple | None:
-    """Nested (vantage, radius, inner, outer) with about ``leaves`` leaves, from a sample."""
-    cut = _split(sample, max_bits) if leaves > 1 and len(sample) > 16 else None
-    if not cut:
-        return None
-    away = _distance(sample, cut[0])
-    inner, outer = sample[away <= cut[1]], sample[away > cut[1] - max_bits]
-    return (*cut, _vantage_tree(inner, leaves // 2, max_bits), _vantage_tree(outer, leaves // 2, max_bits))
-
-
-def _leaves(tree: tuple | None, prints: np.ndarray, rows: np.ndarray, max_bits: int, at: int = 1) -> Iterator[tuple]:
-    """(leaf number, rows) of the tree; rows near a boundary go to both sides."""
-    if tree is None:
-        yield at, rows
-        return
-    vantage, radius, inner, outer = tree
-    away = _distance(prints[rows], vantage)
-    yield from _leaves(inner, prints, rows[away <= radius], max_bits, 2 * at)
-    yield from _leaves(outer, prints, rows[away > radius - max_bits], max_bits, 2 * at + 1)
-
-
-def near_links(prints: DataFrame, max_bits: int = 4, shard_limit: int = SHARD_LIMIT) -> DataFrame:
+class VantageTree:
+    """A vantage-point tree over distinct fingerprints; ``rows`` are their places in ``prints``.
+
+    An inner node has a vantage point and a radius: ``inner`` holds the rows up to it, ``outer`` those beyond.
+    """
+
+    def __init__(self, prints: np.ndarray, rows: np.ndarray):
+        self.rows, self.inner, self.outer = rows, None, None
+        if len(rows) > LEAF:
+            self.vantage = prints[rows[len(rows) // 2]]
+            away = _distance(prints[rows], self.vantage)
+            # Below the largest distance, so that both sides hold rows.
+            self.radius = min(int(np.median(away)), int(away.max()) - 1)
+            self.inner = VantageTree(prints, rows[away <= self.radius])
+            self.outer = VantageTree(prints, rows[away > self.radius])
+
+    def leaves(self, prints: np.ndarray, asking: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each leaf's rows with the ``asking`` rows that may have a partner there."""
+        if not len(asking):
+            return
+        if self.inner is None:
+            yield self.rows, asking
+            return
+        away = _distance(prints[asking], self.vantage)
+        yield from self.inner.leaves(prints, asking[away <= self.radius + max_bits], max_bits)
+        yield from self.outer.leaves(prints, asking[away > self.radius - max_bits], max_bits)
+
+
+def link(prints: np.ndarray, max_bits: int) -> np.ndarray:
+    """For each distinct fingerprint the first row that it reaches over links within ``max_bits``."""
+    roots = np.arange(len(prints))
+    for rows, asking in VantageTree(prints, roots.copy()).leaves(prints, roots.copy(), max_bits):
+        for at in range(0, len(asking), 1 << 16):
+            some = asking[at : at + (1 << 16)]
+            i, j = np.nonzero(_distance(prints[some][:, None], prints[rows][None]) <= max_bits)
+            i, j = some[i], rows[j]
+            i, j = i[i != j], j[i != j]
+            while len(i):
+                a, b = roots[i], roots[j]
+                apart = a != b
+                i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+                np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+                while (roots != roots[roots]).any():
+                    roots[:] = roots[roots]
+    return roots
+
+
+def _masks(max_bits: int, agreeing: int) -> list[int]:
+    """The bits of every choice of ``agreeing`` slices out of ``max_bits + agreeing``, as signed numbers."""
+    edges = [64 * i // (max_bits + agreeing) for i in range(max_bits + agreeing + 1)]
+    slices = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
+    masks = map(sum, combinations(slices, agreeing))
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def _shards(max_bits: int, agreeing: int, within: Column) -> Column:
+    """The fingerprint's shards, as hashes of the agreeing bits, which slices they are, and ``within``."""
+    return F.array(*[
+        F.xxhash64(within, F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")))
+        for i, mask in enumerate(_masks(max_bits, agreeing))
+    ])
+
+
+def near_links(prints: DataFrame, max_bits: int = 4, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Links ``a``-``b`` that join all rows of ``node``, ``fingerprint`` within ``max_bits`` of each other.
 
     Fingerprints must be distinct. The links connect what all close pairs would connect, without
     listing every pair of a dense group.
     """
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    slices = [(lo, (1 << (hi - lo)) - 1) for lo, hi in zip(edges, edges[1:])]
-    # A shard's number: which slice, and the slice's value. There are at most 5 * 2^13 with 4 bits.
-    shard = F.explode(
-        F.array(
-            *[
-                F.shiftrightunsigned("fingerprint", lo).bitwiseAND(mask) + F.lit(i << 32)
-                for i, (lo, mask) in enumerate(slices)
-            ]
-        )
-    )
-    routed = prints.select(shard.alias("shard"), "fingerprint", "node")
-    large = routed.groupBy("shard").count().where(F.col("count") > shard_limit)
-    trees = {}
-    for row in large.toLocalIterator():
-        sample = routed.where(F.col("shard") == row.shard).sample(min(1.0, 2 * SAMPLE / row["count"]), 1).limit(SAMPLE)
-        prints_of = np.array([r.fingerprint for r in sample.collect()], np.int64).view(np.uint64)
-        trees[row.shard] = _vantage_tree(prints_of, -(-2 * row["count"] // shard_limit), max_bits)
-
-    def split_large(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shards = batch.column(0).to_numpy()
-            values = batch.column(1).to_numpy().view(np.uint64)
-            for key, tree in trees.items():
-                for leaf, rows in _leaves(tree, values, np.flatnonzero(shards == key), max_bits):
-                    part = batch.take(pa.array(rows))
-                    leaves = pa.array(np.full(len(rows), key + (leaf << 36), np.int64))
-                    yield pa.RecordBatch.from_arrays([leaves, *part.columns[1:]], part.schema.names)
-            rest = ~np.isin(shards, list(trees))
-            yield batch.filter(pa.array(rest))
+    total = prints.count()
+    # With r of max_bits + r slices agreeing, a shard shares about 64 r / (max_bits + r) bits.
+    agreeing = next((r for r in range(1, 4) if total >> (64 // (max_bits + r) * r) <= shard_size), 4)
+    routed = prints.select(F.explode(_shards(max_bits, agreeing, F.lit(0))).alias("shard"), "fingerprint", "node")
+    crowded = routed.groupBy("shard").count().where(F.col("count") > CROWDED * shard_size).select("shard", F.lit(True).alias("crowded"))
+    # Similar fingerprints crowd some shards; these are dealt again by one slice more than before.
+    again = F.when(F.col("crowded"), _shards(max_bits, agreeing + 1, F.col("shard"))).otherwise(F.array("shard"))
+    dealt = routed.join(crowded, "shard", "left").select(F.explode(again).alias("shard"), "fingerprint", "node")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, run in sorted_runs(batches):
-            values = run.column(1).to_numpy().view(np.uint64)
-            roots = np.arange(len(values))
-            if len(values) > 1:
-                _link(values, roots.copy(), roots, max_bits)
-            joined = np.flatnonzero(roots != np.arange(len(values)))
-            if len(joined):
+            if len(run) > 1:
+                roots = link(run.column(1).to_numpy().view(np.uint64), max_bits)
+                joined = np.flatnonzero(roots != np.arange(len(roots)))
                 nodes = run.column(2).to_numpy()
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(nodes[roots[joined]])], ["a", "b"])
 
-    if trees:
-        routed = routed.mapInArrow(split_large, routed.schema)
-    return routed.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "a long, b long")
+    return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(

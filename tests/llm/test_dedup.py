@@ -70,8 +70,9 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id: r.component_id for r in rows} == roots
 
 
-def test_large_shards_are_split_without_losing_links(spark):
-    """Made-up fingerprints a few bits apart share slices; tiny limits force vantage-point splits everywhere."""
+@pytest.mark.parametrize("shard_size", [1_000, 40, 1])
+def test_small_shards_lose_no_link(spark, shard_size):
+    """Made-up fingerprints, some a few bits apart; small shards make more slices agree and deal crowded ones again."""
     rng = np.random.default_rng(2)
     centres = rng.integers(0, 2**63, 6)
     prints = {int(c) ^ (1 << int(a)) ^ (1 << int(b)) for c in centres for a, b in rng.integers(0, 62, (60, 2))}
@@ -79,19 +80,23 @@ def test_large_shards_are_split_without_losing_links(spark):
     table = spark.createDataFrame(list(enumerate(sorted(prints))), "node long, fingerprint long")
     from streamlens.llm.graph import connected_components
 
-    found = {r.node: r.component for r in connected_components(simhash.near_links(table, 4, shard_limit=40)).collect()}
+    found = {r.node: r.component for r in connected_components(simhash.near_links(table, 4, shard_size)).collect()}
     expected = _components(dict(enumerate(sorted(prints))), 4)
     assert {i: found.get(i, i) for i in expected} == expected
 
 
-def test_vantage_split_in_memory_equals_all_pairs(monkeypatch):
-    monkeypatch.setattr(simhash, "LEAF", 8)
+@pytest.mark.parametrize("bits", [12, 64])
+def test_vantage_tree_equals_all_pairs_and_prunes(bits):
+    """Random fingerprints, and close ones that differ in 12 bits only."""
     rng = np.random.default_rng(3)
-    prints = np.unique(rng.integers(0, 2**12, 150).astype(np.uint64) << np.uint64(20))
-    roots = np.arange(len(prints))
-    simhash._link(prints, roots.copy(), roots, 2)
-    expected = _components(dict(enumerate(prints.tolist())), 2)
-    assert dict(enumerate(roots.tolist())) == expected
+    prints = rng.integers(0, 2**bits, 1_500, dtype=np.uint64)
+    prints = np.unique(np.concatenate([prints, prints[:200] ^ np.uint64(5)]))
+    assert dict(enumerate(simhash.link(prints, 2).tolist())) == _components(dict(enumerate(prints.tolist())), 2)
+    rows = np.arange(len(prints))
+    tree = simhash.VantageTree(prints, rows)
+    leaves = list(tree.leaves(prints, rows, 2))
+    assert len(leaves) >= len(prints) / simhash.LEAF and max(len(held) for held, _ in leaves) <= simhash.LEAF
+    assert sum(len(held) * len(asking) for held, asking in leaves) < 0.7 * len(prints) ** 2
 
 
 def _without_repeats(texts: dict[int, str], length: int) -> dict[int, tuple[int, bytes]]:
