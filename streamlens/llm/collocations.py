@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from streamlens.llm.common import join_groups, parts_of_size, sorted_runs, split_at_spaces, written
 
 #: Bytes of text whose words are counted together in a task before they are shuffled.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 #: Parts in which a language's phrases are ranked before the best of each are ranked together.
 RANK_PARTS = 64
 
