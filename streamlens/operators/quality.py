@@ -17,10 +17,13 @@ def drop_replayed(
 
     On a stream with ``event_time`` and ``horizon`` the state of seen ids is kept
     only within the watermark (``dropDuplicatesWithinWatermark``), so it stays
-    bounded; without them every id seen is remembered.
+    bounded; without them every id seen is remembered. So are the ids of rows without an
+    event time, which no watermark can pass.
     """
     if df.isStreaming and event_time and horizon:
-        return df.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(keys))
+        timed = df.where(F.col(event_time).isNotNull()).withWatermark(event_time, horizon)
+        untimed = df.where(F.col(event_time).isNull())
+        return timed.dropDuplicatesWithinWatermark(list(keys)).unionByName(untimed.dropDuplicates(list(keys)))
     return df.dropDuplicates(list(keys))
 
 

@@ -73,9 +73,9 @@ def lateness_engine(out: str, revisions: bool = True) -> LatenessStream:
     return LatenessStream(out, ["key"], "ts", "seq", SIZE, DELAY, LATENESS, revisions=revisions)
 
 
-def run_event_stream(events: DataFrame, out: str, finish: bool = True) -> LatenessStream:
+def run_event_stream(events: DataFrame, out: str, finish: bool = True, revisions: bool = True) -> LatenessStream:
     """Replay a stream of timed events through the lateness engine; resumable from ``out``'s checkpoint."""
-    engine = lateness_engine(f"{out}/results")
+    engine = lateness_engine(f"{out}/results", revisions)
     usable = events.filter(F.col("key").isNotNull() & F.col("ts").isNotNull())
     runner.replay(usable, f"{out}/checkpoint", foreach_batch=engine)
     if finish:
@@ -83,13 +83,13 @@ def run_event_stream(events: DataFrame, out: str, finish: bool = True) -> Latene
     return engine
 
 
-def _event_stream(spark: SparkSession, tables_dir: str, job: str) -> LatenessStream:
-    return run_event_stream(read_table_stream(spark, tables_dir, EVENTS), run_dir(spark, job))
+def _event_stream(spark: SparkSession, tables_dir: str, job: str, revisions: bool = True) -> LatenessStream:
+    return run_event_stream(read_table_stream(spark, tables_dir, EVENTS), run_dir(spark, job), revisions=revisions)
 
 
 def too_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: the side output of events past their window's allowed lateness, columns unchanged."""
-    return _event_stream(spark, tables_dir, "too_late_events").too_late(spark).select("seq", "key", "ts", "arrival_ts")
+    return _event_stream(spark, tables_dir, "too_late_events", revisions=False).too_late(spark).select("seq", "key", "ts", "arrival_ts")
 
 
 def window_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def event_time_window_counts_table(spark: SparkSession, tables_dir: str) -> Data
 
 def event_time_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: on-time and allowed-late events per key and 5-second window; too-late ones set aside."""
-    return _event_stream(spark, tables_dir, "event_time_window_counts").counts(spark)
+    return _event_stream(spark, tables_dir, "event_time_window_counts", revisions=False).counts(spark)
 
 
 def per_task_watermark_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from streamlens.operators import event_time, runs, windows
+from streamlens.operators import event_time, quality, runs, windows
 from streamlens.plans import bill_jobs, number_jobs
 from streamlens.sources.tables import read_parquet_stream, read_table_stream
 from streamlens.streaming import runner, stateful
@@ -148,3 +148,13 @@ def test_single_files_stream_from_any_file_system(spark, tmp_path):
     stream = read_table_stream(spark, tmp_path.as_uri(), "numbers")
     runner.replay(stream, str(tmp_path / "ck"), path=str(tmp_path / "out"))
     assert rows(spark.read.parquet(str(tmp_path / "out")), "id") == [(i,) for i in range(5)]
+
+
+def test_copies_in_later_batches_are_dropped(spark, tmp_path):
+    """Also those of rows without a time."""
+    df = spark.createDataFrame([(1, ts(100_000), "a"), (2, None, "b"), (3, None, "b")], "seq long, ts timestamp, value string")
+    for _ in range(3):
+        df.coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+    unique = quality.drop_replayed(read_parquet_stream(spark, str(tmp_path / "src"), 1), ["seq"], "ts", "1 minute")
+    runner.replay(unique, str(tmp_path / "ck"), path=str(tmp_path / "out"))
+    assert rows(spark.read.parquet(str(tmp_path / "out")), "seq") == [(1,), (2,), (3,)]
