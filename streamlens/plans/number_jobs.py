@@ -9,10 +9,7 @@ from streamlens.session import run_dir
 from streamlens.sinks import versioned
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
-from streamlens.streaming.stateful import PairAverageStream, expiring_pair_average_stream
-
-# How far numbers may arrive behind the latest one before they are late.
-ARRIVAL_SLACK = "10 seconds"
+from streamlens.streaming.stateful import PairAverageStream, pair_average_stream
 
 
 def keyed_pair_average_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,13 +44,13 @@ def keyed_pair_average_expiring(spark: SparkSession, tables_dir: str) -> DataFra
 
 def keyed_pair_average_expiring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: pair means where a waiting value lapses one second after it was stored, and leaves the state."""
-    numbers = read_table_stream(spark, tables_dir, "keyed_numbers").where("ts IS NOT NULL")
+    numbers = read_table_stream(spark, tables_dir, "keyed_numbers")
     return run_expiring_pair_averages(numbers, run_dir(spark, "keyed_pair_average_expiring_stream"))
 
 
 def run_expiring_pair_averages(numbers: DataFrame, out: str) -> DataFrame:
     """Average what the stream ``numbers`` holds now, resuming from ``out``; all pairs so far."""
-    pairs = expiring_pair_average_stream(numbers.withWatermark("ts", ARRIVAL_SLACK))
+    pairs = pair_average_stream(numbers, ts="ts", ttl_seconds=1.0)
     runner.replay(pairs, f"{out}/checkpoint", path=f"{out}/pairs")
     return numbers.sparkSession.read.parquet(f"{out}/pairs")
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from streamlens.plans import text_jobs as tj
+from streamlens.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -31,3 +35,13 @@ CASES = [
 def test_matches_reference(spark, request, which, job, sql, columns):
     tables = request.getfixturevalue(which)
     assert assert_same(job(spark, tables), sql, tables, columns) > 0
+
+
+def test_arrival_stamps_lie_between_start_and_end(spark, small_dir):
+    """Of the job, whatever the lines' own times are."""
+    started = dt.datetime.now(dt.timezone.utc)
+    stamped = tj.arrival_stamp(spark, small_dir)
+    first, last, n = stamped.agg(F.unix_micros(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts")), F.count("arrival_ts")).first()
+    ended = dt.datetime.now(dt.timezone.utc)
+    assert started.timestamp() * 1e6 - 1_000 <= first <= last <= ended.timestamp() * 1e6
+    assert n == read_table(spark, small_dir, "text_lines").count()
