@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import random
+import re
 import time
 
 import numpy as np
@@ -93,6 +95,46 @@ def test_personal_data_spans():
     assert pii.find_spans("code 123-45-6789") == []
 
 
+def _plain_luhn(digits: list[int]) -> bool:
+    doubled = [d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits, len(digits) % 2)]
+    return sum(doubled) % 10 == 0
+
+
+def _plain_personal_data(text: str) -> list[tuple[str, int, int]]:
+    """Each kind's leftmost matches by a plain pattern, checked afterwards."""
+    found = []
+    for kind, pattern in (
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+        ("ip", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+        ("card", r"[0-9]([ -]?[0-9])+"),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]"),
+    ):
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in re.findall("[0-9]", m[0])]
+            if (
+                kind == "email"
+                or (kind == "ip" and all(int(part) <= 255 for part in m[0].split(".")))
+                or (kind == "card" and 12 <= len(digits) <= 19 and _plain_luhn(digits))
+                or (kind == "phone" and 9 <= len(digits) <= 15)
+            ):
+                found.append((kind, *m.span()))
+    return sorted(found, key=lambda f: (f[1], pii.KINDS.index(f[0])))
+
+
+def test_personal_data_equals_plain_patterns():
+    """Made-up text of broken and whole addresses and numbers; the long card numbers are published examples."""
+    pick = random.Random(3)
+    parts = ["a", "b-c", "@", "@x.org", ".", "..", "%", "+", "+1", "(", ")", " ", "-", "0", "7", "255", "256", "000012", "10.0.0.1", "202 555",
+             "4111 1111 1111 1111", "378282246310005", "4111-1111", "é", "٣", "🙂", "\n"]
+    kinds = set()
+    for _ in range(20_000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(0, 12)))
+        expected = _plain_personal_data(text)
+        assert [s[:3] for s in pii.find_spans(text) if s[0] in pii.KINDS[:4]] == expected, text
+        kinds.update(kind for kind, _, _ in expected)
+    assert kinds == set(pii.KINDS[:4])
+
+
 @pytest.mark.parametrize("after", ["", " BIC BKAUATWW", " 250 EUR", " EUR 1000", "BIC", " DE89 3704 0044 0532 0130 00"])
 def test_account_numbers_end_where_their_country_says(after):
     """Published example numbers; what follows them is made up."""
@@ -140,6 +182,24 @@ def test_chats_read_back_and_report_the_first_break(spark):
     assert (rows[2].first_break, rows[None].first_break) == (0, 1)
 
 
+def test_any_turns_read_back(spark):
+    """Made-up turns, put together from pieces of the template's own markers."""
+    pick = random.Random(9)
+    parts = ["<", ">", "/", "\\", "\\\\", "\n", "<turn", "</turn>", "<text>", "\\l", "\\b", "### Assistant:", "user", " ", "é", "🙂", "$1"]
+    text = lambda: "".join(pick.choice(parts) for _ in range(pick.randint(0, 10)))
+    turns = [(c, t, ("user", "assistant")[t % 2], text()) for c in range(200) for t in range(pick.randint(1, 6))]
+    table = spark.createDataFrame(pick.sample(turns, len(turns)), "conv_id long, turn long, role string, text string")
+    read = chat.format_chats(table).select(
+        "conv_id", chat.read_turns(F.col("formatted")).alias("turns"), chat.learned_text(F.col("segments")).alias("learned")
+    )
+    rows = read.collect()
+    assert len(rows) == 200
+    for r in rows:
+        own = [(role, said) for c, _, role, said in turns if c == r.conv_id]
+        assert [tuple(t) for t in r.turns] == own
+        assert r.learned == "".join(said for role, said in own if role == "assistant")
+
+
 def test_sketches_recover_the_differing_paragraphs(spark):
     rng = np.random.default_rng(6)
     line = lambda: f"line {rng.integers(1 << 40)}"
