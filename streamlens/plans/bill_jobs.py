@@ -12,7 +12,7 @@ from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner
 from streamlens.streaming.closing import replay_to_end
 from streamlens.streaming.event_time import LatenessStream
-from streamlens.streaming.sessions import merged_before_shuffle, session_runs
+from streamlens.streaming.sessions import merged_before_shuffle, session_runs, spread_over_time
 
 BILLS = "bill_events"
 # Bills arrive up to two minutes out of time order; window state is kept that long.
@@ -71,6 +71,7 @@ def user_bill_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     highest bill time seen is more than that disorder past its end.
     """
     bills = read_table_stream(spark, tables_dir, BILLS).filter(F.col("user").isNotNull())
+    bills = spread_over_time(bills, "ts", read_table(spark, tables_dir, BILLS).count())
     runs_of = lambda rows: session_runs(rows.withColumnRenamed("amount", "total"), ["user"], "ts", 5.0, ["total"])
     with merged_before_shuffle(spark):
         sessions = replay_to_end(bills, runs_of, "ts", BILL_DISORDER, run_dir(spark, "user_bill_sessions"))

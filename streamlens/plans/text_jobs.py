@@ -19,7 +19,7 @@ from streamlens.sources import files
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import runner, stateful
 from streamlens.streaming.closing import replay_to_end
-from streamlens.streaming.sessions import merged_before_shuffle, session_runs
+from streamlens.streaming.sessions import merged_before_shuffle, session_runs, spread_over_time
 
 LINES = "text_lines"
 # Lateness a stream of arrival-stamped lines tolerates before a window's state is dropped.
@@ -116,6 +116,7 @@ def word_count_until_idle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     occurrences = lambda lines: text.words(lines, "value", drop_empty=True, keep=("ts",))
     lines = read_table_stream(spark, tables_dir, LINES).select("ts", "value")
+    lines = spread_over_time(lines, "ts", _lines(spark, tables_dir).count())
     runs_of = lambda rows: session_runs(occurrences(rows), ["word"], "ts", 5.0)
     with merged_before_shuffle(spark):
         return replay_to_end(lines, runs_of, "ts", ARRIVAL_SLACK, run_dir(spark, "word_count_until_idle"))

@@ -6,12 +6,16 @@ for the gap. Its state is dropped then.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows that a task sorts by key when it merges runs before the shuffle.
+ROWS_PER_TASK = 100_000
+
 MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
@@ -30,6 +34,16 @@ def session_runs(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float
     return counted.select(*keys, F.col("_run.start").alias("run_start"), end.alias("run_end"), "count", *sums)
 
 
+def spread_over_time(stream: DataFrame, ts: str, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Deal a stream of about ``rows`` rows to tasks of about ``rows_per_task``, whatever the size of its files.
+
+    A task that merges runs sorts all of its rows, so its memory would grow with the files. Rows within ten
+    seconds stay together, so that their runs can still be merged.
+    """
+    tasks = max(1, math.ceil(rows / rows_per_task))
+    return stream.repartition(tasks, F.expr(f"unix_micros(`{ts}`) div 10000000"))
+
+
 @contextmanager
 def merged_before_shuffle(spark: SparkSession) -> Iterator[None]:
     """Queries started inside merge a key's runs in every task first, so a hot key sends runs instead of rows."""

@@ -14,7 +14,7 @@ from streamlens.sources.tables import read_parquet_stream, read_table_stream
 from streamlens.streaming import runner, stateful
 from streamlens.streaming.closing import replay_to_end
 from streamlens.streaming.event_time import LatenessStream
-from streamlens.streaming.sessions import merged_before_shuffle, session_runs
+from streamlens.streaming.sessions import merged_before_shuffle, session_runs, spread_over_time
 
 UTC = dt.timezone.utc
 
@@ -71,6 +71,15 @@ def test_session_stream_equals_table(spark, tmp_path, bounds):
     assert rows(got, *cols) == rows(expected, *cols)
 
 
+def test_large_files_are_dealt_to_tasks_of_a_bounded_size(spark):
+    """One partition of 20,000 rows in 2,000 seconds; tasks hold about 1,000 rows, whole spans of ten seconds."""
+    df = spark.range(20_000).coalesce(1).select("id", F.timestamp_millis(F.col("id") * 100).alias("ts"))
+    dealt = spread_over_time(df, "ts", 20_000, 1_000).select("id", F.spark_partition_id().alias("task"), F.expr("id div 100").alias("span"))
+    sizes = [r["count"] for r in dealt.groupBy("task").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 3_000
+    assert dealt.groupBy("span").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
+
+
 # Times start after the epoch, where a stream's watermark stands at first.
 LINES = [(i, ts(100_000 + i * 900), v) for i, v in enumerate("a b c d e f g h".split() + ["", " ", None, "a", "a", "🙂", "b", "é", "x", "x", "y"])]
 
