@@ -80,6 +80,16 @@ def test_large_files_are_dealt_to_tasks_of_a_bounded_size(spark):
     assert dealt.groupBy("span").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
 
 
+def test_frequent_words_are_counted_before_the_shuffle(spark, tmp_path):
+    source = str(tmp_path / "src")
+    spark.range(30_000).selectExpr("if(id % 3 = 0, 'rare', 'often') AS word").coalesce(1).write.parquet(source)
+    counts = stateful.count_until_idle_stream(read_parquet_stream(spark, source), "word", gap_seconds=1.0)
+    runner.drain(runner.writer(counts, str(tmp_path / "ck"), interval="500 milliseconds").start(str(tmp_path / "out")), 60)
+    assert rows(spark.read.parquet(str(tmp_path / "out")), "word", "count") == [("often", 20_000), ("rare", 10_000)]
+    counted = stateful._counted_in_tasks(spark.read.parquet(source), "word")
+    assert counted.count() == 2
+
+
 # Times start after the epoch, where a stream's watermark stands at first.
 LINES = [(i, ts(100_000 + i * 900), v) for i, v in enumerate("a b c d e f g h".split() + ["", " ", None, "a", "a", "🙂", "b", "é", "x", "x", "y"])]
 
