@@ -38,7 +38,7 @@ def with_watermark_column(
     seq: str,
     delay: str = "5 seconds",
     out: str = "watermark",
-    rows_per_chunk: int = 1_000_000,
+    rows_per_chunk: int = 100_000,
     max_before=None,
 ) -> DataFrame:
     """Attach the watermark each row meets: max event time of earlier arrivals minus ``delay``.
